@@ -106,3 +106,55 @@ SOURCE_SCHEMAS: dict[str, T.StructType] = {
     "offers": OFFERS,
     "activities": ACTIVITIES,
 }
+
+# Child and bridge tables that the concepts embed when an export carries them.
+EDUCATIONS = _schema(
+    ("id", _L), ("university", _S), ("degree", _S), ("graduation_year", _L), ("candidate_id", _L),
+    ("created_at", _TS), ("updated_at", _TS), ("study_field", _S), ("import_source", _S),
+)
+MATCHING_ANSWERS = _schema(
+    ("id", _L), ("candidate_id", _L), ("question_key", _S), ("answer_key", _S), ("created_at", _TS), ("updated_at", _TS),
+)
+PLACE_SELECTIONS = _schema(
+    ("id", _L), ("candidate_id", _L), ("place_id", _L), ("market_id", _L), ("created_at", _TS), ("updated_at", _TS),
+)
+ROLES = _schema(
+    ("id", _L), ("name", _S), ("primary_role_id", _L), ("created_at", _TS), ("updated_at", _TS), ("slug", _S),
+)
+PRIMARY_ROLES = _schema(("id", _L), ("name", _S))
+CANDIDATE_ROLE_SELECTIONS = _schema(("id", _L), ("candidate_id", _L), ("role_id", _L), ("experience", _S))
+COMPANY_FAVORITES = _schema(("id", _L), ("candidate_id", _L), ("employer_id", _L), ("company_id", _L))
+SHORTLISTINGS = _schema(("id", _L), ("candidate_id", _L), ("job_id", _L))
+CANDIDATE_HIDDEN_COMPANIES = _schema(("id", _L), ("candidate_id", _L), ("company_id", _L))
+EMPLOYER_HIDES = _schema(("id", _L), ("candidate_id", _L), ("employer_id", _L))
+CANDIDATE_QUESTIONS = _schema(
+    ("id", _L), ("sender_id", _L), ("candidate_id", _L), ("message", _S), ("status", _S), ("type", _S),
+)
+QUESTION_RESPONSES = _schema(("id", _L), ("question_id", _L), ("message", _S), ("status", _S))
+JOBS_SKILLS = _schema(("id", _L), ("job_id", _L), ("skill_id", _L))
+JOBS_OPTIONAL_SKILLS = _schema(("id", _L), ("job_id", _L), ("skill_id", _L))
+EMPLOYER_JOBS = _schema(("id", _L), ("job_id", _L), ("employer_id", _L))
+NORMALIZED_SKILLS = _schema(("name", _S),)
+LOCALES = _schema(("id", _L), ("code", _S), ("name", _S))
+EMPLOYER_PROFILES = _schema(("id", _L), ("title", _S), ("created_at", _TS), ("updated_at", _TS))
+
+SOURCE_SCHEMAS.update({
+    "educations": EDUCATIONS,
+    "matching_answers": MATCHING_ANSWERS,
+    "place_selections": PLACE_SELECTIONS,
+    "roles": ROLES,
+    "primary_roles": PRIMARY_ROLES,
+    "candidate_role_selections": CANDIDATE_ROLE_SELECTIONS,
+    "company_favorites": COMPANY_FAVORITES,
+    "shortlistings": SHORTLISTINGS,
+    "candidate_hidden_companies": CANDIDATE_HIDDEN_COMPANIES,
+    "employer_hides": EMPLOYER_HIDES,
+    "candidate_questions": CANDIDATE_QUESTIONS,
+    "question_responses": QUESTION_RESPONSES,
+    "jobs_skills": JOBS_SKILLS,
+    "jobs_optional_skills": JOBS_OPTIONAL_SKILLS,
+    "employer_jobs": EMPLOYER_JOBS,
+    "normalized_skills": NORMALIZED_SKILLS,
+    "locales": LOCALES,
+    "employer_profiles": EMPLOYER_PROFILES,
+})

@@ -7,6 +7,7 @@ other table is read as it is.
 
 from __future__ import annotations
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 
 from marketnest.sources.schemas import SOURCE_SCHEMAS
@@ -27,6 +28,16 @@ def read_table(spark: SparkSession, root: str, table: str, layout: str = DEFAULT
     return reader.parquet(table_path(root, table, layout))
 
 
+def read_optional_table(spark: SparkSession, root: str, table: str, layout: str = DEFAULT_LAYOUT) -> DataFrame | None:
+    """Like ``read_table``, but ``None`` when the export does not carry the table."""
+    try:
+        return read_table(spark, root, table, layout)
+    except AnalysisException as err:
+        if "PATH_NOT_FOUND" in str(err) or "Path does not exist" in str(err):
+            return None
+        raise
+
+
 class SourceTables:
     """Lazy access to the tables of one export; each table is scanned where it is used."""
 
@@ -42,3 +53,7 @@ class SourceTables:
 
     def table(self, name: str) -> DataFrame:
         return read_table(self.spark, self.root, name, self.layout)
+
+    def optional(self, name: str) -> DataFrame | None:
+        """The table, or ``None`` when this export does not carry it."""
+        return read_optional_table(self.spark, self.root, name, self.layout)
