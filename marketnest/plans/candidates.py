@@ -587,3 +587,62 @@ def place_candidate_counts_job(spark, source_dir):
 
 def concept_candidates_job(spark, source_dir):
     return concept_candidates(CandidateSources.from_export(_t(spark, source_dir)))
+
+
+# ------------------------------------------------------------------------- favorites, id lists, enriched selections
+
+def candidate_favorites(candidates: DataFrame, favorites: DataFrame) -> DataFrame:
+    """``(candidate_id, employer_id, company_id)`` of each favorite of each candidate,
+    ordered by employer, company, then favorite id; NULL when none."""
+    return attach(candidates, "candidate_id", nested_favorites(favorites), "favorites")
+
+
+def favorited_by_ids(candidates: DataFrame, favorites: DataFrame, field: str, alias: str) -> DataFrame:
+    """One id field of each candidate's favorites in favorite order, repeats kept; ``[]``
+    when none."""
+    with_favorites = candidate_favorites(candidates, favorites)
+    return with_favorites.select("candidate_id", sf.id_list("favorites", field).alias(alias))
+
+
+def candidate_id_lists(candidates: DataFrame, shortlistings: DataFrame, hidden_companies: DataFrame,
+                       employer_hides: DataFrame) -> DataFrame:
+    """Per candidate: shortlisted job ids, hidden company ids and hiding employer ids, each
+    ascending with repeats kept, NULL when there are none."""
+    doc = attach(candidates, "candidate_id", nested_ids(shortlistings, "job_id", "shortlistings_job_ids"), "shortlistings_job_ids")
+    doc = attach(doc, "candidate_id", nested_ids(hidden_companies, "company_id", "candidate_hidden_company_ids"),
+                 "candidate_hidden_company_ids")
+    return attach(doc, "candidate_id", nested_ids(employer_hides, "employer_id", "hidden_by_employer_ids"), "hidden_by_employer_ids")
+
+
+def enriched_place_selections(candidates: DataFrame, selections: DataFrame, places: DataFrame, markets: DataFrame) -> DataFrame:
+    """Each candidate's selected places with address, coordinates, country and the details
+    of the market the place belongs to (by ``places.market_id``), ordered by selection id;
+    ``[null]`` without selections. Field set inferred from an example search document."""
+    p = places.select(F.col("id").alias("__place"), "address", "latitude", "longitude", "country_code",
+                      F.col("market_id").alias("__place_market"))
+    m = markets.select(F.col("id").alias("__market"), F.col("name").alias("market_name"), "region_code",
+                       "launch_status", "time_zone")
+    walked = selections.join(p, selections["place_id"] == p["__place"], "left")
+    walked = walked.join(m, walked["__place_market"] == m["__market"], "left")
+    value = F.struct(
+        F.col("address"), F.col("place_id"),
+        F.when(F.col("__place").isNotNull(), F.struct(F.col("latitude").alias("lat"), F.col("longitude").alias("lon"))).alias("coordinates"),
+        F.col("country_code"), F.col("address").alias("address_suggestion"), F.col("__market").alias("market_id"),
+        F.col("market_name"), F.col("region_code"), F.col("launch_status"), F.col("time_zone"),
+    )
+    grouped = nest(walked, "candidate_id", "place_selections", value=value, order_by=[F.col("id")])
+    return attach(candidates, "candidate_id", grouped, "place_selections", on_empty=ON_EMPTY_NULL_ELEMENT)
+
+
+def enriched_buckets(candidates: DataFrame, role_selections: DataFrame, roles: DataFrame, primary_roles: DataFrame) -> DataFrame:
+    """Each candidate's selected roles as ``(name, experience, bucket_id, primary_role_id,
+    primary_role_name)``, ordered by selection id; a dangling role keeps only the
+    experience; ``[null]`` without selections. Inferred from an example search document."""
+    r = roles.select(F.col("id").alias("__role"), F.col("name"), F.col("primary_role_id"))
+    pr = primary_roles.select(F.col("id").alias("__primary"), F.col("name").alias("primary_role_name"))
+    walked = role_selections.join(r, role_selections["role_id"] == r["__role"], "left")
+    walked = walked.join(pr, walked["primary_role_id"] == pr["__primary"], "left")
+    value = F.struct(F.col("name"), F.col("experience"), F.col("__role").alias("bucket_id"), F.col("primary_role_id"),
+                     F.col("primary_role_name"))
+    grouped = nest(walked, "candidate_id", "buckets", value=value, order_by=[F.col("id")])
+    return attach(candidates, "candidate_id", grouped, "buckets", on_empty=ON_EMPTY_NULL_ELEMENT)
