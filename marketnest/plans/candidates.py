@@ -646,3 +646,59 @@ def enriched_buckets(candidates: DataFrame, role_selections: DataFrame, roles: D
                      F.col("primary_role_name"))
     grouped = nest(walked, "candidate_id", "buckets", value=value, order_by=[F.col("id")])
     return attach(candidates, "candidate_id", grouped, "buckets", on_empty=ON_EMPTY_NULL_ELEMENT)
+
+
+# ------------------------------------------------------------------------- profile card
+
+_PAIR_ROLE = T.StructType([T.StructField("role_id", T.LongType()), T.StructField("name", T.StringType())])
+
+
+def candidate_card(users: DataFrame, profiles: DataFrame, selections: DataFrame, skills: DataFrame, places: DataFrame,
+                   candidate_ids: DataFrame | None = None, role_selections: DataFrame | None = None,
+                   roles: DataFrame | None = None, place_selections: DataFrame | None = None) -> DataFrame:
+    """A flat profile card per candidate: ``candidate_id``, every profile column, ``roles``
+    (role id and name pairs), ``skills`` (skill name and primary role pairs), ``places``
+    (the home place as a one-element array) and ``selected_places`` (selected place ids).
+
+    ``candidate_ids`` (a DataFrame with ``candidate_id``) limits the card to those
+    candidates through a semi-join on the candidate key, so the id set may be of any size;
+    without it every candidate gets a card. A candidate without role, skill or place
+    selections gets one pair of NULLs or ``[null]``, as a left join before grouping gives.
+    """
+    cands = candidate_users(users)
+    if candidate_ids is not None:
+        wanted = candidate_ids.select(F.col("candidate_id").alias("__wanted"))
+        cands = cands.join(wanted, cands["id"] == wanted["__wanted"], "left_semi")
+    keys = cands.select(F.col("id").alias("candidate_id"), "profile_id", "place_id")
+    card = embed_flat(keys, profiles, "profile_id", prefix="")
+    profile_cols = list(profiles.columns)
+
+    if role_selections is not None and roles is not None:
+        r = roles.select(F.col("id").alias("__role"), F.col("name").alias("__role_name"))
+        walked = role_selections.join(r, role_selections["role_id"] == r["__role"], "left")
+        pair = F.struct(F.col("__role").alias("role_id"), F.col("__role_name").alias("name"))
+        grouped = nest(walked, "candidate_id", "roles", value=pair, order_by=[F.col("__role"), F.col("__role_name")])
+        card = attach(card, "candidate_id", grouped, "roles")
+    else:
+        card = card.withColumn("roles", F.lit(None).cast(T.ArrayType(_PAIR_ROLE)))
+    none_pair = F.array(F.struct(F.lit(None).cast("bigint").alias("role_id"), F.lit(None).cast("string").alias("name")))
+    card = card.withColumn("roles", F.coalesce(F.col("roles"), none_pair))
+
+    card = attach(card, "candidate_id", nested_skill_pairs(selections, skills), "skills")
+    card = card.withColumn("skills", F.coalesce(F.col("skills"), F.array(F.struct(
+        F.lit(None).cast("string").alias("name"), F.lit(None).cast("bigint").alias("primary_role_id")))))
+
+    card = embed(card, places, "place_id", "__home").withColumn("places", F.array(F.col("__home"))).drop("__home")
+    if place_selections is not None:
+        card = attach(card, "candidate_id", nested_ids(place_selections, "place_id", "selected_places"), "selected_places",
+                      on_empty=ON_EMPTY_NULL_ELEMENT)
+    else:
+        card = card.withColumn("selected_places", typed_null_array(T.LongType(), ON_EMPTY_NULL_ELEMENT))
+    return card.select("candidate_id", *[F.col(f"`{c}`") for c in profile_cols], "roles", "skills", "places", "selected_places")
+
+
+def candidate_card_job(spark, source_dir):
+    t = _t(spark, source_dir)
+    return candidate_card(t.users, t.candidate_profiles, t.candidate_skill_selections, t.skills, t.places,
+                          role_selections=t.optional("candidate_role_selections"), roles=t.optional("roles"),
+                          place_selections=t.optional("place_selections"))
