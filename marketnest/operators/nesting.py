@@ -115,6 +115,23 @@ def nest(
     )
 
 
+def nest_sorted_values(child: DataFrame, key: str, column: str, alias: str, key_alias: str | None = None) -> DataFrame:
+    """Group one scalar column on ``key`` into an ascending array, repeats and NULLs kept
+    (NULLs first).
+
+    Cheaper than ``nest`` for id lists: only the bare values are collected and sorted,
+    and NULLs are counted rather than carried.
+    """
+    v = F.col(column)
+    dtype = child.schema[column].dataType
+    nulls = F.array_repeat(F.lit(None).cast(dtype), F.count_if(v.isNull()).cast("int"))
+    return (
+        child.where(F.col(key).isNotNull())
+        .groupBy(F.col(key).alias(key_alias or key))
+        .agg(F.concat(nulls, F.sort_array(F.collect_list(v))).alias(alias))
+    )
+
+
 def empty_as(arr: Column, dtype: T.ArrayType, on_empty: str) -> Column:
     """Replace a missing array (parent without children) according to ``on_empty``."""
     if on_empty == ON_EMPTY_NULL:

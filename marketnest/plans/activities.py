@@ -122,19 +122,28 @@ def job_introduction_fanout(jobs: DataFrame, introductions: DataFrame) -> DataFr
 
 
 def job_view_reach_estimate(activities: DataFrame, as_of: dt.date, days: int = settings.ACTIVITY_LOOKBACK_DAYS,
-                            relative_error: float = 0.01) -> DataFrame:
-    """Per job, an estimate of the distinct candidates viewed for it since the cut-off.
-
-    A HyperLogLog++ sketch per job (``approx_count_distinct``) is built map-side and
-    merged, so memory per job is a few KB however hot the job is.
+                            method: str = "exact", relative_error: float = 0.01) -> DataFrame:
+    """Per job, the number of distinct candidates viewed for it since the cut-off.
+
+    ``method='exact'`` (default) counts in two stages: distinct ``(job, candidate)`` pairs
+    are shuffled on both columns, then counted per job with map-side partial counts, so
+    a hot job is spread over many tasks and the result is exact. ``method='sketch'``
+    merges one HyperLogLog++ sketch per job instead (``relative_error`` 0.01 keeps every
+    job within about 3%), which only pays off when single jobs reach millions of
+    distinct candidates.
     """
     views = trailing_days_filter(activities, "created_at", as_of, days).where(F.col("type") == F.lit("CandidateViewed"))
     keyed = views.select(
         json_integer_field("data", JOB_KEY).alias("job_id"),
         integer_from_text("target_id").alias("candidate_id"),
     ).where(F.col("job_id").isNotNull() & F.col("candidate_id").isNotNull())
-    return keyed.groupBy("job_id").agg(
-        F.approx_count_distinct("candidate_id", relative_error).cast("double").alias("viewed_candidates"))
+    if method == "sketch":
+        return keyed.groupBy("job_id").agg(
+            F.approx_count_distinct("candidate_id", relative_error).cast("double").alias("viewed_candidates"))
+    if method != "exact":
+        raise ValueError(f"unknown method {method!r}")
+    pairs = keyed.dropDuplicates(["job_id", "candidate_id"])
+    return pairs.groupBy("job_id").agg(F.count(F.lit(1)).cast("double").alias("viewed_candidates"))
 
 
 def split_raw_activities(activities: DataFrame) -> DataFrame:

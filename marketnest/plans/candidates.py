@@ -28,6 +28,7 @@ from marketnest.operators.nesting import (
     embed_flat,
     latest_row,
     nest,
+    nest_sorted_values,
     nulls_first_key,
     row_struct,
     typed_null_array,
@@ -78,9 +79,20 @@ def anchored_places(places: DataFrame, markets: DataFrame) -> DataFrame:
 
 def with_home_place(df: DataFrame, places: DataFrame, markets: DataFrame, key: str = "place_id") -> DataFrame:
     """Add structs ``place`` and ``market`` where the row's place anchors a market; both
-    NULL otherwise (also when the place exists but anchors none)."""
-    anchored = anchored_places(places, markets)
-    return df.join(anchored, df[key] == anchored["place_key"], "left").drop("place_key")
+    NULL otherwise (also when the place exists but anchors none).
+
+    Two lookups, each against one reference table (places, markets), so each side is a
+    plain scan whose size the planner can bound and broadcast: the large left side is
+    never shuffled for them.
+    """
+    p = places.select(F.col("id").alias("__place_key"), row_struct(places).alias("__place"))
+    m = markets.where(F.col("place_id").isNotNull()).select(
+        F.col("place_id").alias("__market_place"), row_struct(markets).alias("market"))
+    with_place = df.join(p, df[key] == p["__place_key"], "left")
+    with_market = with_place.join(m, with_place["__place_key"] == m["__market_place"], "left")
+    anchored = F.col("market").isNotNull()
+    return with_market.withColumn("place", F.when(anchored, F.col("__place"))).drop(
+        "__place_key", "__place", "__market_place")
 
 
 def place_market_columns(users: DataFrame, places: DataFrame, markets: DataFrame) -> DataFrame:
@@ -125,7 +137,7 @@ def nested_rows(child: DataFrame, alias: str, key: str = "candidate_id") -> Data
 
 def nested_ids(child: DataFrame, column: str, alias: str, key: str = "candidate_id", key_alias: str = "candidate_id") -> DataFrame:
     """One column of the child rows per key, ascending, repeats and NULLs kept (NULLs first)."""
-    return nest(child, key, alias, value=F.col(column), order_by=[F.col(column)], key_alias=key_alias)
+    return nest_sorted_values(child, key, column, alias, key_alias=key_alias)
 
 
 def named_skill_selections(selections: DataFrame, skills: DataFrame) -> DataFrame:
