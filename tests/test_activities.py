@@ -98,3 +98,44 @@ def test_fanout_repeats_jobs(spark):
                                   "offer_id bigint, activity_id bigint, job_id bigint")
     got = sorted(r.id for r in A.job_introduction_fanout(jobs, intro).collect())
     assert got == [1, 1, 1, 2]
+
+
+def test_payload_round_trip_is_exact(spark, sf001):
+    import json
+    payloads = A.activity_payloads_job(spark, sf001)
+    concept = A.concept_activities(read_table_for(spark, sf001), dt.date(2027, 1, 1))
+    want = {r.id: r for r in concept.collect()}
+    rows = payloads.collect()
+    assert len(rows) == len(want)
+    for r in rows[:500]:
+        doc = json.loads(r.payload)
+        src = want[r.id]
+        assert set(doc) == set(concept.columns)
+        assert doc["id"] == src.id and doc["owner_id"] == src.owner_id and doc["job_id"] == src.job_id
+        assert doc["data"] == src.data and doc["target_id"] == src.target_id
+        for c in ("created_at", "updated_at"):
+            assert (doc[c] is None and src[c] is None) or dt.datetime.fromisoformat(doc[c]) == src[c]
+            assert doc[c] is None or len(doc[c]) == 26
+
+
+def read_table_for(spark, root):
+    from marketnest.sources.tables import read_table
+    return read_table(spark, root, "activities")
+
+
+def test_inferred_payload_schema_widens_mixed_values(spark, tmp_path):
+    from marketnest.sources.payloads import parse_inferred
+    # Made-up payloads: one field is a number in one row and text in another, one is always null.
+    rows = [('{"a": 7, "b": null, "t": "2027-01-01T00:00:00.000001"}',), ('{"a": "8", "b": null}',)]
+    parsed = parse_inferred(spark.createDataFrame(rows, "payload string"), str(tmp_path / "stage"))
+    types = {f.name: f.dataType.simpleString() for f in parsed.schema.fields}
+    assert types["a"] == "string" and types["b"] == "string"
+    assert sorted(r.a for r in parsed.collect()) == ["7", "8"]
+
+
+def test_snapshot_rewrite_keeps_only_second_run(spark, tmp_path):
+    from marketnest.sinks.snapshots import read_snapshot, write_snapshot
+    root = str(tmp_path / "catalog")
+    write_snapshot(spark.range(3), root, "c")
+    write_snapshot(spark.range(2), root, "c")
+    assert sorted(r.id for r in read_snapshot(spark, root, "c").collect()) == [0, 1]
