@@ -105,8 +105,11 @@ def nest(
     order_cols = [_col(o) for o in order_by] if order_by is not None else default_order
     if not order_cols:
         order_cols = [value_col]
-    value_type = child.select(value_col.alias("v")).schema["v"].dataType
-    orderable = not _contains_unorderable(value_type)
+    if value is None:
+        orderable = not any(_contains_unorderable(f.dataType) for f in child.schema.fields)
+    else:
+        value_type = child.select(value_col.alias("v")).schema["v"].dataType
+        orderable = not _contains_unorderable(value_type)
     out_key = key_alias or key
     return (
         child.where(F.col(key).isNotNull())
@@ -159,7 +162,8 @@ def attach(
     dtype = grouped.schema[alias].dataType
     g = grouped.select(F.col(grouped_key).alias(_KEY), F.col(alias).alias(f"{_KEY}_v"))
     joined = parent.join(g, parent[parent_key] == g[_KEY], "left")
-    return joined.withColumn(alias, empty_as(F.col(f"{_KEY}_v"), dtype, on_empty)).drop(_KEY, f"{_KEY}_v")
+    kept = [F.col(f"`{c}`") for c in parent.columns if c != alias]
+    return joined.select(*kept, empty_as(F.col(f"{_KEY}_v"), dtype, on_empty).alias(alias))
 
 
 def typed_null_array(element: T.DataType, on_empty: str = ON_EMPTY_NULL) -> Column:
@@ -184,7 +188,8 @@ def embed(
     must be unique in ``dim``, so no parent repeats.
     """
     packed = dim.select(F.col(dim_key).alias(_KEY), row_struct(dim, columns).alias(alias))
-    return parent.join(packed, parent[parent_key] == packed[_KEY], how).drop(_KEY)
+    joined = parent.join(packed, parent[parent_key] == packed[_KEY], how)
+    return joined.select(*[F.col(f"`{c}`") for c in parent.columns if c != alias], F.col(alias))
 
 
 def embed_flat(
@@ -200,7 +205,8 @@ def embed_flat(
     """Like ``embed``, but spread the ``dim`` columns as ``<prefix><column>`` columns."""
     cols = [c for c in (columns or dim.columns) if c not in skip]
     packed = dim.select(F.col(dim_key).alias(_KEY), *[F.col(f"`{c}`").alias(f"{prefix}{c}") for c in cols])
-    return parent.join(packed, parent[parent_key] == packed[_KEY], how).drop(_KEY)
+    joined = parent.join(packed, parent[parent_key] == packed[_KEY], how)
+    return joined.select(*[parent[f"`{c}`"] for c in parent.columns], *[packed[f"`{prefix}{c}`"] for c in cols])
 
 
 def bridge_walk(

@@ -91,8 +91,8 @@ def with_home_place(df: DataFrame, places: DataFrame, markets: DataFrame, key: s
     with_place = df.join(p, df[key] == p["__place_key"], "left")
     with_market = with_place.join(m, with_place["__place_key"] == m["__market_place"], "left")
     anchored = F.col("market").isNotNull()
-    return with_market.withColumn("place", F.when(anchored, F.col("__place"))).drop(
-        "__place_key", "__place", "__market_place")
+    kept = [F.col(f"`{c}`") for c in df.columns if c not in ("place", "market")]
+    return with_market.select(*kept, F.when(anchored, F.col("__place")).alias("place"), F.col("market"))
 
 
 def place_market_columns(users: DataFrame, places: DataFrame, markets: DataFrame) -> DataFrame:
@@ -299,11 +299,9 @@ def concept_candidates(src: CandidateSources) -> DataFrame:
     for alias, grouped, element, on_empty in children:
         if grouped is not None:
             doc = attach(doc, "candidate_id", grouped, alias, on_empty=on_empty)
-        else:
-            doc = doc.withColumn(alias, typed_null_array(element, on_empty))
-
-    ordered = ["candidate_id", *USER_FIELDS, "profile", "place", "market", *[c[0] for c in children]]
-    return doc.select(*ordered)
+    absent = {alias: typed_null_array(element, on_empty) for alias, grouped, element, on_empty in children if grouped is None}
+    fields = [absent[alias].alias(alias) if alias in absent else F.col(alias) for alias, *_ in children]
+    return doc.select("candidate_id", *USER_FIELDS, "profile", "place", "market", *fields)
 
 
 # ------------------------------------------------------------------------- per-candidate facts

@@ -38,22 +38,54 @@ def read_optional_table(spark: SparkSession, root: str, table: str, layout: str
         raise
 
 
+def listed_tables(spark: SparkSession, root: str, layout: str = DEFAULT_LAYOUT) -> set[str] | None:
+    """Names of the tables present under ``root``, from one listing of the folder on its
+    Hadoop file system (local, HDFS, object stores alike); ``None`` if it cannot be listed."""
+    suffix = layout.split("{table}", 1)[1] if layout.startswith("{root}/{table}") else None
+    if suffix is None:
+        return None
+    try:
+        jvm = spark.sparkContext._jvm
+        path = jvm.org.apache.hadoop.fs.Path(root)
+        fs = path.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
+        names = [status.getPath().getName() for status in fs.listStatus(path)]
+    except Exception:
+        return None
+    return {n[: len(n) - len(suffix)] if suffix else n for n in names if n.endswith(suffix)}
+
+
 class SourceTables:
-    """Lazy access to the tables of one export; each table is scanned where it is used."""
+    """Access to the tables of one export. Each table is scanned once per ``SourceTables``
+    and the same DataFrame is handed to every job that uses it."""
 
     def __init__(self, spark: SparkSession, root: str, layout: str = DEFAULT_LAYOUT):
         self.spark = spark
         self.root = root
         self.layout = layout
+        self._frames: dict[str, DataFrame] = {}
+        self._present: set[str] | None = None
+        self._listed = False
 
     def __getattr__(self, table: str) -> DataFrame:
         if table.startswith("_"):
             raise AttributeError(table)
-        return read_table(self.spark, self.root, table, self.layout)
+        return self.table(table)
 
     def table(self, name: str) -> DataFrame:
-        return read_table(self.spark, self.root, name, self.layout)
+        if name not in self._frames:
+            self._frames[name] = read_table(self.spark, self.root, name, self.layout)
+        return self._frames[name]
 
     def optional(self, name: str) -> DataFrame | None:
         """The table, or ``None`` when this export does not carry it."""
-        return read_optional_table(self.spark, self.root, name, self.layout)
+        if not self._listed:
+            self._present = listed_tables(self.spark, self.root, self.layout)
+            self._listed = True
+        if self._present is not None:
+            return self.table(name) if name in self._present else None
+        if name not in self._frames:
+            frame = read_optional_table(self.spark, self.root, name, self.layout)
+            if frame is None:
+                return None
+            self._frames[name] = frame
+        return self._frames[name]
