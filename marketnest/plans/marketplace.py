@@ -62,21 +62,27 @@ def membership_features(memberships: DataFrame, users: DataFrame, profiles: Data
 
     From the candidate: approved, account age at the membership's creation; from the
     profile: years of experience, remote preference, relocation, resume on file; from the
-    membership and its history: preferred, uncurated, stored offers count, and the number
-    of the candidate's earlier memberships and earlier approvals.
+    membership: preferred, uncurated, stored offers count; from the candidate's history:
+    the number of the candidate's other memberships and other approvals.
+
+    History is an aggregate per candidate joined back (minus the membership itself), not a
+    window over the candidate's rows, so a candidate with very many memberships is counted
+    with map-side partial sums instead of being sorted in one task.
     """
-    from pyspark.sql import Window
     from marketnest.functions.ranges import years_from_range
 
+    approved_flag = (F.col("status") == "approved").cast("double")
+    history = memberships.where(F.col("candidate_id").isNotNull()).groupBy(
+        F.col("candidate_id").alias("__hist_candidate")).agg(
+        F.count(F.lit(1)).cast("double").alias("__hist_n"), F.sum(approved_flag).alias("__hist_approved"))
     u = users.select(F.col("id").alias("__user"), F.col("approved").alias("user_approved"),
                      F.col("created_at").alias("user_created_at"), "profile_id")
     p = profiles.select(F.col("id").alias("__profile"), "primary_role_experience", "remote", "would_relocate",
                         "resume_file_name")
     m = memberships.join(u, memberships["candidate_id"] == u["__user"], "left")
     m = m.join(p, m["profile_id"] == p["__profile"], "left")
-    earlier = Window.partitionBy("candidate_id").orderBy(F.col("created_at"), F.col("id")).rowsBetween(
-        Window.unboundedPreceding, -1)
-    approved_flag = (F.col("status") == "approved").cast("double")
+    m = m.join(history, m["candidate_id"] == history["__hist_candidate"], "left")
+    own_approved = F.coalesce(approved_flag, F.lit(0.0))
     return m.select(
         "id", "candidate_id", "status", "ml_confidence_score",
         F.coalesce(F.col("user_approved").cast("double"), F.lit(0.0)).alias("f_user_approved"),
@@ -89,13 +95,13 @@ def membership_features(memberships: DataFrame, users: DataFrame, profiles: Data
         F.coalesce(F.col("preferred").cast("double"), F.lit(0.0)).alias("f_preferred"),
         F.coalesce(F.col("uncurated").cast("double"), F.lit(0.0)).alias("f_uncurated"),
         F.coalesce(F.col("offers_count").cast("double"), F.lit(0.0)).alias("f_offers"),
-        F.coalesce(F.count(F.lit(1)).over(earlier).cast("double"), F.lit(0.0)).alias("f_prior_memberships"),
-        F.coalesce(F.sum(approved_flag).over(earlier), F.lit(0.0)).alias("f_prior_approvals"),
+        F.coalesce(F.col("__hist_n") - 1.0, F.lit(0.0)).alias("f_other_memberships"),
+        F.coalesce(F.col("__hist_approved") - own_approved, F.lit(0.0)).alias("f_other_approvals"),
     )
 
 
 FEATURES = ["f_user_approved", "f_account_days", "f_years", "f_remote", "f_relocate", "f_resume", "f_has_profile",
-            "f_preferred", "f_uncurated", "f_offers", "f_prior_memberships", "f_prior_approvals"]
+            "f_preferred", "f_uncurated", "f_offers", "f_other_memberships", "f_other_approvals"]
 DECIDED = ("approved", "rejected")
 
 
