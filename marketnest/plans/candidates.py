@@ -19,7 +19,7 @@ from pyspark.sql import types as T
 from marketnest import settings
 from marketnest.functions import search_fields as sf
 from marketnest.functions.ranges import bounds_from_range, years_from_range
-from marketnest.operators.filters import subtype_filter
+from marketnest.operators.filters import point_lookup, subtype_filter
 from marketnest.operators.nesting import (
     ON_EMPTY_NULL,
     ON_EMPTY_NULL_ELEMENT,
@@ -477,7 +477,6 @@ def candidate_users_job(spark, source_dir):
 
 
 def candidate_point_lookup_job(spark, source_dir, candidate_id: int = 1):
-    from marketnest.operators.filters import point_lookup
     return point_lookup(_t(spark, source_dir).users, candidate_id, subtype=CANDIDATE)
 
 

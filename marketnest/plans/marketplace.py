@@ -1,4 +1,4 @@
-"""Marketplace reference reports: market fallback chains and membership curation scores."""
+"""Marketplace reports: market fallback chains and membership curation scores."""
 
 from __future__ import annotations
 

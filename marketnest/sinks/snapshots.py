@@ -11,14 +11,19 @@ def snapshot_path(root: str, concept: str) -> str:
     return f"{root.rstrip('/')}/{concept}"
 
 
-def write_snapshot(df: DataFrame, root: str, concept: str) -> str:
+def write_snapshot(df: DataFrame, root: str, concept: str, partition_columns: Sequence[str] = ()) -> str:
     """Replace ``<root>/<concept>`` with the rows of ``df``.
 
-    Spark's output committer publishes only the files of committed tasks, so a retried
-    task or a lost executor never leaves partial or duplicate files behind.
+    ``partition_columns`` lays the snapshot out in folders by those columns (e.g. an event
+    date), so readers filtering on them skip whole folders. Spark's output committer
+    publishes only the files of committed tasks, so a retried task or a lost executor
+    never leaves partial or duplicate files behind.
     """
     path = snapshot_path(root, concept)
-    df.write.mode("overwrite").parquet(path)
+    writer = df.write.mode("overwrite")
+    if partition_columns:
+        writer = writer.partitionBy(*partition_columns)
+    writer.parquet(path)
     return path
 
 

@@ -139,3 +139,15 @@ def test_snapshot_rewrite_keeps_only_second_run(spark, tmp_path):
     write_snapshot(spark.range(3), root, "c")
     write_snapshot(spark.range(2), root, "c")
     assert sorted(r.id for r in read_snapshot(spark, root, "c").collect()) == [0, 1]
+
+
+def test_partitioned_snapshot_prunes_by_event_date(spark, sf001, tmp_path):
+    from marketnest.sinks.snapshots import read_snapshot, write_snapshot
+    from marketnest.sources.tables import read_table
+    concept = A.concept_activities(read_table(spark, sf001, "activities"), dt.date(2027, 1, 1))
+    dated = concept.withColumn("event_date", F.to_date("created_at"))
+    root = str(tmp_path / "catalog")
+    write_snapshot(dated, root, "activities", partition_columns=["event_date"])
+    back = read_snapshot(spark, root, "activities").where(F.col("event_date") == "2026-12-20")
+    assert "PartitionFilters: [isnotnull(event_date" in back._jdf.queryExecution().executedPlan().toString()
+    assert back.count() == dated.where(F.col("event_date") == "2026-12-20").count()
