@@ -105,8 +105,11 @@ def nest(
     order_cols = [_col(o) for o in order_by] if order_by is not None else default_order
     if not order_cols:
         order_cols = [value_col]
+    schema = child.schema
     if value is None:
-        orderable = not any(_contains_unorderable(f.dataType) for f in child.schema.fields)
+        orderable = not any(_contains_unorderable(f.dataType) for f in schema.fields)
+    elif isinstance(value, str) and value in schema.names:
+        orderable = not _contains_unorderable(schema[value].dataType)
     else:
         value_type = child.select(value_col.alias("v")).schema["v"].dataType
         orderable = not _contains_unorderable(value_type)
@@ -159,11 +162,13 @@ def attach(
     The child is grouped before the join, so siblings never multiply parent rows.
     """
     grouped_key = grouped_key or parent_key
-    dtype = grouped.schema[alias].dataType
     g = grouped.select(F.col(grouped_key).alias(_KEY), F.col(alias).alias(f"{_KEY}_v"))
     joined = parent.join(g, parent[parent_key] == g[_KEY], "left")
     kept = [F.col(f"`{c}`") for c in parent.columns if c != alias]
-    return joined.select(*kept, empty_as(F.col(f"{_KEY}_v"), dtype, on_empty).alias(alias))
+    arr = F.col(f"{_KEY}_v")
+    if on_empty != ON_EMPTY_NULL:
+        arr = empty_as(arr, grouped.schema[alias].dataType, on_empty)
+    return joined.select(*kept, arr.alias(alias))
 
 
 def typed_null_array(element: T.DataType, on_empty: str = ON_EMPTY_NULL) -> Column:

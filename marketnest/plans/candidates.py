@@ -155,7 +155,7 @@ def skill_selection_order() -> list[Column]:
 def nested_skill_names(selections: DataFrame, skills: DataFrame) -> DataFrame:
     """Per candidate, skill names in selection order; a dangling skill is a NULL element."""
     named = named_skill_selections(selections, skills)
-    return nest(named, "candidate_id", "skills", value=F.col("name"), order_by=skill_selection_order())
+    return nest(named, "candidate_id", "skills", value="name", order_by=skill_selection_order())
 
 
 def nested_skill_pairs(selections: DataFrame, skills: DataFrame) -> DataFrame:

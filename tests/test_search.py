@@ -63,3 +63,16 @@ def test_publish_then_rerun_rewrites(spark, sf001):
 def test_load_concept_unknown_name(spark, sf001):
     with pytest.raises(KeyError):
         P.load_concept(spark, "nope", sf001)
+
+
+def test_first_failure_stops_the_publishing_run(spark, sf001, monkeypatch):
+    root = new_run_folder(spark, "catalog-fail")
+
+    def broken(tables, as_of):
+        raise RuntimeError("source unavailable")
+
+    monkeypatch.setitem(P.CONCEPTS, "offers", broken)
+    with pytest.raises(RuntimeError):
+        P.publish_concepts(spark, sf001, root, names=["activities", "offers", "employers"])
+    assert os.path.isdir(os.path.join(root.replace("file:", ""), "activities"))
+    assert not os.path.exists(os.path.join(root.replace("file:", ""), "employers"))
