@@ -66,17 +66,6 @@ def profile_flat(users: DataFrame, profiles: DataFrame) -> DataFrame:
     return embed_flat(keys, profiles, "profile_id", prefix="").drop("profile_id")
 
 
-def anchored_places(places: DataFrame, markets: DataFrame) -> DataFrame:
-    """Places that anchor a market: ``place_key``, struct ``place`` and struct ``market``.
-
-    ``markets.place_id`` is unique when set, so each place appears at most once.
-    """
-    p = places.select(F.col("id").alias("place_key"), row_struct(places).alias("place"))
-    m = markets.where(F.col("place_id").isNotNull()).select(
-        F.col("place_id").alias("market_place"), row_struct(markets).alias("market"))
-    return p.join(m, p["place_key"] == m["market_place"], "inner").drop("market_place")
-
-
 def with_home_place(df: DataFrame, places: DataFrame, markets: DataFrame, key: str = "place_id") -> DataFrame:
     """Add structs ``place`` and ``market`` where the row's place anchors a market; both
     NULL otherwise (also when the place exists but anchors none).

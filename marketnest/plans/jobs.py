@@ -172,3 +172,9 @@ def skill_vocabulary_job(spark: SparkSession, source_dir: str) -> DataFrame:
 
 def concept_jobs_job(spark: SparkSession, source_dir: str) -> DataFrame:
     return concept_jobs(JobSources.from_export(SourceTables(spark, source_dir)), settings.as_of_date(spark))
+
+
+def concept_jobs_fanout_job(spark: SparkSession, source_dir: str) -> DataFrame:
+    """The jobs concept with each job repeated once per recent introduction of one of its
+    offers, as a join on the non-unique introductions key produces."""
+    return concept_jobs(JobSources.from_export(SourceTables(spark, source_dir)), settings.as_of_date(spark), fan_out=True)

@@ -71,3 +71,14 @@ def test_payload_ingest_round_trip(spark, sf001):
     got = {(r.offer_id, r.company.name) for r in parsed.select("offer_id", "company").collect()}
     want = {(r.offer_id, r.company_name) for r in flat.select("offer_id", "company_name").collect()}
     assert got == want
+
+
+def test_jobs_concept_fanout_repeats_per_introduction(spark, sf001):
+    from marketnest.plans import activities as A
+    plain = J.concept_jobs_job(spark, sf001)
+    fanned = J.concept_jobs_fanout_job(spark, sf001)
+    intro = A.introduced_offers_job(spark, sf001).where(F.col("job_id").isNotNull()).groupBy("job_id").count()
+    kept = plain.select("id")
+    extra = intro.join(kept, intro["job_id"] == kept["id"], "left_semi").select(F.sum(F.col("count") - 1)).first()[0] or 0
+    assert fanned.count() == plain.count() + extra
+    assert fanned.select("id").distinct().count() == plain.count()
