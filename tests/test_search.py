@@ -76,3 +76,14 @@ def test_first_failure_stops_the_publishing_run(spark, sf001, monkeypatch):
         P.publish_concepts(spark, sf001, root, names=["activities", "offers", "employers"])
     assert os.path.isdir(os.path.join(root.replace("file:", ""), "activities"))
     assert not os.path.exists(os.path.join(root.replace("file:", ""), "employers"))
+
+
+def test_load_concept_registers_a_view(spark, sf001):
+    df = P.load_concept(spark, "activities", sf001, view="activities_concept_view")
+    assert spark.sql("SELECT count(*) AS n FROM activities_concept_view").first().n == df.count()
+
+
+def test_partitioned_jdbc_read_needs_bounds(spark):
+    from marketnest.sources.jdbc import jdbc_scan
+    with pytest.raises(ValueError):
+        jdbc_scan(spark, "jdbc:example://unused", "users", partition_column="id", num_partitions=4)
