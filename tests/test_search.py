@@ -87,3 +87,13 @@ def test_partitioned_jdbc_read_needs_bounds(spark):
     from marketnest.sources.jdbc import jdbc_scan
     with pytest.raises(ValueError):
         jdbc_scan(spark, "jdbc:example://unused", "users", partition_column="id", num_partitions=4)
+
+
+def test_refresh_chain_writes_consistent_outputs(spark, sf001):
+    root = new_run_folder(spark, "refresh-test")
+    paths = S.candidate_document_refresh(spark, sf001, root)
+    docs = spark.read.parquet(paths["documents"])
+    n = docs.count()
+    assert spark.read.text(paths["json"]).count() == n
+    assert spark.read.text(paths["bulk"]).count() == 2 * n
+    assert {"last_employment", "work_auths", "resume", "number_of_reports_range"} <= set(docs.columns)
