@@ -2,6 +2,8 @@ import pytest
 
 from marketnest.plans import candidates as C
 from marketnest.plans import employers as E
+from marketnest.plans import jobs as J
+from marketnest.plans import search as S
 from marketnest.plans import reference_sql
 from tests.helpers import assert_same_rows
 
@@ -22,3 +24,20 @@ def test_matches_reference_sql(spark, sf001, name):
 @pytest.mark.parametrize("name", sorted(JOBS))
 def test_matches_reference_sql_on_odd_rows(spark, odd, name):
     assert_same_rows(JOBS[name](spark, odd), odd, reference_sql(name))
+
+
+MORE = {
+    "concept_jobs": J.concept_jobs_job,
+    "candidate_card": C.candidate_card_job,
+    "candidate_search_document": S.candidate_search_document_job,
+}
+
+
+@pytest.mark.parametrize("name", sorted(MORE))
+def test_documents_match_reference_sql(spark, sf001, name):
+    assert_same_rows(MORE[name](spark, sf001), sf001, reference_sql(name))
+
+
+@pytest.mark.parametrize("name", sorted(MORE))
+def test_documents_match_reference_sql_on_odd_rows(spark, odd, name):
+    assert_same_rows(MORE[name](spark, odd), odd, reference_sql(name))
