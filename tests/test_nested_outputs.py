@@ -3,6 +3,7 @@ import pytest
 from marketnest.plans import candidates as C
 from marketnest.plans import employers as E
 from marketnest.plans import jobs as J
+from marketnest.plans import publish as P
 from marketnest.plans import search as S
 from marketnest.plans import reference_sql
 from tests.helpers import assert_same_rows
@@ -41,3 +42,15 @@ def test_documents_match_reference_sql(spark, sf001, name):
 @pytest.mark.parametrize("name", sorted(MORE))
 def test_documents_match_reference_sql_on_odd_rows(spark, odd, name):
     assert_same_rows(MORE[name](spark, odd), odd, reference_sql(name))
+
+
+CATALOG = {
+    "load_concept_by_name": P.load_concept_by_name_job,
+    "concept_jobs_fanout": J.concept_jobs_fanout_job,
+    "publish_concepts": P.publish_concepts_job,
+}
+
+
+@pytest.mark.parametrize("name", sorted(CATALOG))
+def test_catalog_jobs_match_reference_sql(spark, sf001, name):
+    assert_same_rows(CATALOG[name](spark, sf001), sf001, reference_sql(name))
