@@ -54,3 +54,8 @@ CATALOG = {
 @pytest.mark.parametrize("name", sorted(CATALOG))
 def test_catalog_jobs_match_reference_sql(spark, sf001, name):
     assert_same_rows(CATALOG[name](spark, sf001), sf001, reference_sql(name))
+
+
+def test_refresh_documents_match_reference_sql(spark, sf001):
+    from marketnest.plans import search
+    assert_same_rows(search.candidate_document_refresh_job(spark, sf001), sf001, reference_sql("candidate_document_refresh"))
