@@ -49,13 +49,18 @@ def concept_activities(activities: DataFrame, as_of: dt.date, days: int = settin
 
 def typed_event_keys(activities: DataFrame) -> DataFrame:
     """Per distinct activity: type, integer ``job_id`` from the data, integer ``offer_id``
-    from ``target_id``. Quoted and bare numbers agree; unreadable values give NULL."""
-    return distinct_events(activities.select("id", "type", "data", "target_id")).select(
+    from ``target_id``. Quoted and bare numbers agree; unreadable values give NULL.
+
+    The keys are extracted before repeated arrivals are removed, so the de-duplication
+    shuffles four narrow columns instead of the JSON text.
+    """
+    keyed = activities.select(
         "id",
         "type",
         json_integer_field("data", JOB_KEY).alias("job_id"),
         integer_from_text("target_id").alias("offer_id"),
     )
+    return distinct_events(keyed)
 
 
 def recently_viewed_jobs(activities: DataFrame, as_of: dt.date, days: int = settings.JOB_LOOKBACK_DAYS,
