@@ -143,3 +143,13 @@ def test_candidate_card_limits_to_requested_ids(spark):
     assert [(s.name, s.primary_role_id) for s in rows[0].skills] == [("b", 2)]
     assert rows[0].places == [None] and rows[0].selected_places == [None]
     assert [(r.role_id, r.name) for r in rows[0].roles] == [(None, None)]
+
+
+def test_bridge_walk_inner_and_outer(spark):
+    parents = spark.createDataFrame([(1,), (2,)], "id bigint")
+    bridge = spark.createDataFrame([(1, 10), (1, 10), (1, 99)], "parent_id bigint, target_id bigint")
+    targets = spark.createDataFrame([(10, "x")], "id bigint, name string")
+    inner = N.bridge_walk(parents, "id", bridge, "parent_id", "target_id", targets.withColumnRenamed("id", "tid"), "tid")
+    assert sorted((r.id, r.name) for r in inner.collect()) == [(1, "x"), (1, "x")]
+    outer = N.bridge_walk(parents, "id", bridge, "parent_id", "target_id", targets.withColumnRenamed("id", "tid"), "tid", how="left")
+    assert sorted((r.id, r.name) for r in outer.collect()) == sorted([(1, "x"), (1, "x"), (1, None), (2, None)], key=repr)
