@@ -152,4 +152,4 @@ def test_bridge_walk_inner_and_outer(spark):
     inner = N.bridge_walk(parents, "id", bridge, "parent_id", "target_id", targets.withColumnRenamed("id", "tid"), "tid")
     assert sorted((r.id, r.name) for r in inner.collect()) == [(1, "x"), (1, "x")]
     outer = N.bridge_walk(parents, "id", bridge, "parent_id", "target_id", targets.withColumnRenamed("id", "tid"), "tid", how="left")
-    assert sorted((r.id, r.name) for r in outer.collect()) == sorted([(1, "x"), (1, "x"), (1, None), (2, None)], key=repr)
+    assert sorted(((r.id, r.name) for r in outer.collect()), key=repr) == sorted([(1, "x"), (1, "x"), (1, None), (2, None)], key=repr)
