@@ -12,7 +12,7 @@ from pyspark.sql import Column
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from marketnest.operators.nesting import last_element
+from marketnest.operators.nesting import first_non_null, last_element
 
 # desired_job_types pair that asks for a stated preference between the two.
 FULL_TIME = "full_time"
@@ -108,8 +108,7 @@ def skills_list(skills: Column | str, sep: str = ",") -> Column:
 
 def top_skills(skills: Column | str, k: int = 5) -> Column:
     """The first ``k`` non-null skill names; ``[]`` when there are none."""
-    kept = F.filter(F.coalesce(_col(skills), F.array().cast(T.ArrayType(T.StringType()))), lambda x: x.isNotNull())
-    return F.slice(kept, 1, k)
+    return first_non_null(skills, k)
 
 
 def work_auths(authorizations: Column | str, country: str = "US",

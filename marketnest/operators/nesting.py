@@ -245,9 +245,9 @@ def non_null_elements(arr: Column | str) -> Column:
     return F.filter(_col(arr), lambda x: x.isNotNull())
 
 
-def first_non_null(arr: Column | str, k: int) -> Column:
+def first_non_null(arr: Column | str, k: int, element_type: T.DataType = T.StringType()) -> Column:
     """The first ``k`` non-null elements, ``[]`` when there are none or the array is NULL."""
-    kept = F.coalesce(non_null_elements(arr), F.array().cast(T.ArrayType(T.StringType())))
+    kept = F.coalesce(non_null_elements(arr), F.array().cast(T.ArrayType(element_type)))
     return F.slice(kept, 1, k)
 
 
