@@ -151,3 +151,13 @@ def test_partitioned_snapshot_prunes_by_event_date(spark, sf001, tmp_path):
     back = read_snapshot(spark, root, "activities").where(F.col("event_date") == "2026-12-20")
     assert "PartitionFilters: [isnotnull(event_date" in back._jdf.queryExecution().executedPlan().toString()
     assert back.count() == dated.where(F.col("event_date") == "2026-12-20").count()
+
+
+def test_raw_ingest_quarantines_the_rest(spark, odd):
+    from marketnest.functions.json_fields import is_json_object
+    from marketnest.sources.tables import read_table
+    raw = read_table(spark, odd, "activities")
+    split = A.split_raw_activities(raw)
+    bad = split.where(F.col("ingest_status") == "quarantine")
+    assert bad.count() == raw.where(~is_json_object("data")).select("id").distinct().count() > 0
+    assert split.count() == raw.select("id").distinct().count()
