@@ -19,8 +19,6 @@ def normalize(v):
     if isinstance(v, Row):
         return tuple(normalize(x) for x in v)
     if isinstance(v, dict):
-        if set(v.keys()) == {"key", "value"} and isinstance(v["key"], list):
-            return ("map", tuple(sorted(zip(v["key"], (normalize(x) for x in v["value"])), key=repr)))
         return tuple(normalize(x) for x in v.values())
     if isinstance(v, (list, tuple)):
         return tuple(normalize(x) for x in v)

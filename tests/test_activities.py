@@ -83,7 +83,6 @@ def test_cutoff_is_inclusive_and_unbounded(spark):
 
 
 def test_filters_reach_the_scan(spark, sf001):
-    plan = A.concept_activities_job.__wrapped__ if hasattr(A.concept_activities_job, "__wrapped__") else None
     from marketnest.sources.tables import read_table
     df = A.concept_activities(read_table(spark, sf001, "activities"), dt.date(2027, 1, 1))
     text = df._jdf.queryExecution().executedPlan().toString()
