@@ -69,3 +69,24 @@ def test_bare_candidate_gets_documented_defaults(spark):
     assert doc.employments is None and doc.buckets == [None] and doc.place_selections == [None]
     assert doc.last_employment is None and doc.work_auths is None and doc.resume is None
     assert tuple(doc.number_of_reports_range) == (0, 0)
+
+
+def test_hot_keys_keep_whole_results(spark):
+    from marketnest.plans import employers as E
+    # Made-up offers: employer 1 makes a third of them.
+    offers = spark.range(0, 3000).select(
+        F.col("id"), F.when(F.col("id") % 3 == 0, F.lit(1)).otherwise(F.col("id") % 97 + 2).cast("bigint").alias("employer_id"))
+    employers = spark.range(1, 100).select(F.col("id").alias("employer_id"))
+    got = {r.employer_id: r.offer_ids for r in E.employer_offer_ids(employers, offers.repartition(7)).collect()}
+    assert got[1] == list(range(0, 3000, 3))
+    assert sum(len(v) for v in got.values() if v) == 3000
+    events = spark.range(0, 5000).select(
+        F.col("id"), F.lit("CandidateViewed").alias("type"),
+        F.when(F.col("id") % 3 == 0, F.lit(7)).otherwise(F.col("id") % 50).cast("string").alias("target_id"),
+        F.concat(F.lit('{"job_id": '), F.when(F.col("id") % 2 == 0, F.lit(1)).otherwise(F.col("id") % 10).cast("string"),
+                 F.lit("}")).alias("data"),
+        F.lit("2026-12-20 00:00:00").cast("timestamp_ntz").alias("created_at"))
+    reach = {r.job_id: r.viewed_candidates for r in A.job_view_reach_estimate(events, dt.date(2027, 1, 1)).collect()}
+    exact = {r.j: r.n for r in events.groupBy(F.get_json_object("data", "$.job_id").cast("bigint").alias("j"))
+             .agg(F.countDistinct("target_id").alias("n")).collect()}
+    assert reach == {k: float(v) for k, v in exact.items()}
