@@ -162,9 +162,18 @@ def attach(
     The child is grouped before the join, so siblings never multiply parent rows.
     """
     grouped_key = grouped_key or parent_key
+    parent_cols = parent.columns
+    if grouped_key == parent_key and parent_cols[0] == parent_key and alias not in parent_cols \
+            and list(grouped.columns) == [grouped_key, alias]:
+        # Equi-join on the shared key name: the key stays first and appears once.
+        joined = parent.join(grouped, on=parent_key, how="left")
+        if on_empty == ON_EMPTY_NULL:
+            return joined
+        arr = empty_as(F.col(alias), grouped.schema[alias].dataType, on_empty)
+        return joined.select(*[F.col(f"`{c}`") for c in parent_cols], arr.alias(alias))
     g = grouped.select(F.col(grouped_key).alias(_KEY), F.col(alias).alias(f"{_KEY}_v"))
     joined = parent.join(g, parent[parent_key] == g[_KEY], "left")
-    kept = [F.col(f"`{c}`") for c in parent.columns if c != alias]
+    kept = [F.col(f"`{c}`") for c in parent_cols if c != alias]
     arr = F.col(f"{_KEY}_v")
     if on_empty != ON_EMPTY_NULL:
         arr = empty_as(arr, grouped.schema[alias].dataType, on_empty)
