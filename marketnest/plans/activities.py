@@ -223,9 +223,12 @@ def activities_raw_ingest_job(spark: SparkSession, source_dir: str) -> DataFrame
     """Load raw activities once each, in one pass: rows whose data is a JSON object go to
     ``<run>/ingest_status=clean``, the rest to ``<run>/ingest_status=quarantine``."""
     out = new_run_folder(spark, "activities-ingest")
-    split_raw_activities(read_table(spark, source_dir, "activities")).write.mode("overwrite") \
-        .partitionBy("ingest_status").parquet(out)
-    return spark.read.parquet(f"{out}/ingest_status=clean")
+    split = split_raw_activities(read_table(spark, source_dir, "activities"))
+    split.write.mode("overwrite").partitionBy("ingest_status").parquet(out)
+    # Reading the folder with the known schema works even when one side is empty; the
+    # status filter prunes the other partition folder.
+    stored = spark.read.schema(split.schema).parquet(out)
+    return stored.where(F.col("ingest_status") == "clean").drop("ingest_status")
 
 
 def published_concept_readback_job(spark: SparkSession, source_dir: str) -> DataFrame:

@@ -160,3 +160,11 @@ def test_raw_ingest_quarantines_the_rest(spark, odd):
     bad = split.where(F.col("ingest_status") == "quarantine")
     assert bad.count() == raw.where(~is_json_object("data")).select("id").distinct().count() > 0
     assert split.count() == raw.select("id").distinct().count()
+
+
+def test_raw_ingest_with_every_row_quarantined(spark, tmp_path):
+    t = dt.datetime(2026, 12, 20)
+    rows = [(1, "CandidateViewed", 1, "User", "5", None, t, t), (2, "CandidateViewed", 1, "User", "5", "[1]", t, t)]
+    root = tmp_path / "export"
+    _events(spark, rows).write.parquet(str(root / "activities.parquet"))
+    assert A.activities_raw_ingest_job(spark, str(root)).count() == 0
