@@ -2,7 +2,6 @@ import datetime as dt
 import os
 import tempfile
 
-import pytest
 from pyspark.sql import functions as F
 
 from marketnest.plans import candidates as C

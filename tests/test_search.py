@@ -10,7 +10,7 @@ from marketnest.plans import offers as O
 from marketnest.session import new_run_folder
 
 
-def test_search_document_has_41_fields_and_no_shuffle(spark, sf001):
+def test_search_document_has_41_fields_and_no_python(spark, sf001):
     docs = S.candidate_search_document_job(spark, sf001)
     assert len(docs.columns) == 41
     assert docs.count() == docs.select("candidate_id").distinct().count()

@@ -3,7 +3,6 @@
 import datetime as dt
 
 import pytest
-from pyspark.sql import functions as F
 
 from marketnest.functions import ranges as R
 from marketnest.functions import search_fields as sf
