@@ -97,3 +97,12 @@ def test_refresh_chain_writes_consistent_outputs(spark, sf001):
     assert spark.read.text(paths["json"]).count() == n
     assert spark.read.text(paths["bulk"]).count() == 2 * n
     assert {"last_employment", "work_auths", "resume", "number_of_reports_range"} <= set(docs.columns)
+
+
+def test_command_line_publish(spark, sf001, capsys):
+    from marketnest.__main__ import main
+    root = new_run_folder(spark, "cli-catalog")
+    written = main(["publish", "--source", sf001, "--catalog", root, "--concepts", "activities,offers",
+                    "--as-of", "2027-01-01"], spark=spark)
+    assert set(written) == {"activities", "offers"}
+    assert '"as_of": "2027-01-01"' in capsys.readouterr().out
