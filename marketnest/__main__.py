@@ -1,6 +1,6 @@
 """Command line: run the publishing run or the nightly search-document chain.
 
-    spark-submit --py-files marketnest.zip -m marketnest publish --source <export> --catalog <root>
+    spark-submit --py-files marketnest.zip marketnest/__main__.py publish --source <export> --catalog <root>
     python -m marketnest refresh --source <export> --output <folder> [--as-of YYYY-MM-DD]
 """
 
