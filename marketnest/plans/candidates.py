@@ -652,19 +652,21 @@ _PAIR_ROLE = T.StructType([T.StructField("role_id", T.LongType()), T.StructField
 
 
 def candidate_card(users: DataFrame, profiles: DataFrame, selections: DataFrame, skills: DataFrame, places: DataFrame,
-                   candidate_ids: DataFrame | None = None, role_selections: DataFrame | None = None,
+                   candidate_ids=None, role_selections: DataFrame | None = None,
                    roles: DataFrame | None = None, place_selections: DataFrame | None = None) -> DataFrame:
     """A flat profile card per candidate: ``candidate_id``, every profile column, ``roles``
     (role id and name pairs), ``skills`` (skill name and primary role pairs), ``places``
     (the home place as a one-element array) and ``selected_places`` (selected place ids).
 
-    ``candidate_ids`` (a DataFrame with ``candidate_id``) limits the card to those
-    candidates through a semi-join on the candidate key, so the id set may be of any size;
-    without it every candidate gets a card. A candidate without role, skill or place
+    ``candidate_ids`` (a DataFrame with ``candidate_id``, or a list of ids) limits the card
+    to those candidates through a semi-join on the candidate key, so the id set may be of
+    any size; without it every candidate gets a card. A candidate without role, skill or place
     selections gets one pair of NULLs or ``[null]``, as a left join before grouping gives.
     """
     cands = candidate_users(users)
     if candidate_ids is not None:
+        if not isinstance(candidate_ids, DataFrame):
+            candidate_ids = users.sparkSession.createDataFrame([(int(i),) for i in candidate_ids], "candidate_id bigint")
         wanted = candidate_ids.select(F.col("candidate_id").alias("__wanted"))
         cands = cands.join(wanted, cands["id"] == wanted["__wanted"], "left_semi")
     keys = cands.select(F.col("id").alias("candidate_id"), "profile_id", "place_id")

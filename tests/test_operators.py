@@ -153,3 +153,13 @@ def test_bridge_walk_inner_and_outer(spark):
     assert sorted((r.id, r.name) for r in inner.collect()) == [(1, "x"), (1, "x")]
     outer = N.bridge_walk(parents, "id", bridge, "parent_id", "target_id", targets.withColumnRenamed("id", "tid"), "tid", how="left")
     assert sorted(((r.id, r.name) for r in outer.collect()), key=repr) == sorted([(1, "x"), (1, "x"), (1, None), (2, None)], key=repr)
+
+
+def test_candidate_card_accepts_a_list_of_ids(spark):
+    users = spark.createDataFrame([_user(1), _user(2), _user(3)], USERS)
+    profiles = spark.createDataFrame([], "id bigint, headline string")
+    sel = spark.createDataFrame([], "id bigint, candidate_id bigint, skill_id bigint, created_at timestamp_ntz")
+    skills = spark.createDataFrame([], "id bigint, name string, primary_role_id bigint")
+    places = spark.createDataFrame([], "id bigint, address string")
+    rows = C.candidate_card(users, profiles, sel, skills, places, candidate_ids=[3, 1]).collect()
+    assert sorted(r.candidate_id for r in rows) == [1, 3]
