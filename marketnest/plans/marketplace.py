@@ -135,7 +135,12 @@ def score_memberships(model, features: DataFrame) -> DataFrame:
 
 
 def membership_curation_score(memberships: DataFrame, users: DataFrame, profiles: DataFrame) -> DataFrame:
-    features = membership_features(memberships, users, profiles).cache()
+    """Fit the curation model on decided memberships and score every membership.
+
+    The fit persists its own training rows for its iterations and releases them after, so
+    nothing stays cached in the session once the scores are returned.
+    """
+    features = membership_features(memberships, users, profiles)
     return score_memberships(train_curation_model(features), features)
 
 
