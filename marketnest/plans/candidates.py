@@ -243,7 +243,7 @@ _FAVORITE_TYPE = T.StructType([T.StructField(c, T.LongType()) for c in ("candida
 _BUCKET_TYPE = T.StructType([T.StructField("bucket_id", T.LongType())] + list(_row_type(schemas.ROLES).fields))
 
 
-def concept_candidates(src: CandidateSources) -> DataFrame:
+def concept_candidates(src: CandidateSources, profile_columns=None) -> DataFrame:
     """The full candidate document, one row per candidate.
 
     Fields: ``candidate_id``, the user fields, ``profile``, ``place`` and ``market``, and the
@@ -251,9 +251,11 @@ def concept_candidates(src: CandidateSources) -> DataFrame:
     offers, candidate_hidden_company_ids, hidden_by_employer_ids, memberships, buckets,
     place_selections, skills``. A candidate without children gets NULL, except for
     ``buckets``, ``place_selections`` and ``skills``, which hold one NULL element.
+    ``profile_columns`` limits the embedded profile to those columns (e.g. to keep identity
+    fields out of a published table); by default the whole profile row is embedded.
     """
     base = candidate_keys(src.users, *USER_FIELDS, "profile_id", "place_id")
-    base = embed(base, src.profiles, "profile_id", "profile")
+    base = embed(base, src.profiles, "profile_id", "profile", columns=profile_columns)
     base = with_home_place(base, src.places, src.markets)
 
     children: list[tuple[str, DataFrame | None, T.DataType, str]] = []

@@ -90,3 +90,9 @@ def test_hot_keys_keep_whole_results(spark):
     exact = {r.j: r.n for r in events.groupBy(F.get_json_object("data", "$.job_id").cast("bigint").alias("j"))
              .agg(F.countDistinct("target_id").alias("n")).collect()}
     assert reach == {k: float(v) for k, v in exact.items()}
+
+
+def test_candidate_concept_can_leave_profile_fields_out(spark, sf001):
+    src = C.CandidateSources.from_export(SourceTables(spark, sf001))
+    doc = C.concept_candidates(src, profile_columns=["id", "headline", "remote"])
+    assert [f.name for f in doc.schema["profile"].dataType.fields] == ["id", "headline", "remote"]
