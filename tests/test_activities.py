@@ -49,6 +49,7 @@ def _events(spark, rows):
 
 
 def test_json_job_id_cases(spark):
+    # Made-up event rows, including deliberately odd payloads.
     t = dt.datetime(2026, 12, 20)
     rows = [
         (1, "CandidateViewed", 1, "User", "5", '{"job_id": 7}', t, t),
@@ -163,6 +164,7 @@ def test_raw_ingest_quarantines_the_rest(spark, odd):
 
 
 def test_raw_ingest_with_every_row_quarantined(spark, tmp_path):
+    # Made-up rows whose data is missing or not a JSON object.
     t = dt.datetime(2026, 12, 20)
     rows = [(1, "CandidateViewed", 1, "User", "5", None, t, t), (2, "CandidateViewed", 1, "User", "5", "[1]", t, t)]
     root = tmp_path / "export"

@@ -16,6 +16,7 @@ USERS = ("id bigint, type string, slug string, name string, email string, signup
 
 
 def _user(i, type_="Candidate", profile_id=None, place_id=None, approved=True, company_id=None):
+    # Made-up user rows for the tests; the names and addresses belong to no one.
     t = dt.datetime(2026, 1, 1)
     return (i, type_, f"u{i}", f"User {i}", f"u{i}@example.test", None, approved, t, t, None, None, None,
             profile_id, place_id, company_id, None)
