@@ -164,3 +164,31 @@ def test_candidate_card_accepts_a_list_of_ids(spark):
     places = spark.createDataFrame([], "id bigint, address string")
     rows = C.candidate_card(users, profiles, sel, skills, places, candidate_ids=[3, 1]).collect()
     assert sorted(r.candidate_id for r in rows) == [1, 3]
+
+
+def test_jobs_concept_with_link_tables(spark):
+    new = dt.datetime(2026, 12, 30)
+    jobs = spark.createDataFrame([(1, 10, 100, 5, 1, new), (2, 10, None, None, 1, new)],
+                                 "id bigint, company_id bigint, place_id bigint, bucket_id bigint, primary_role_id bigint, created_at timestamp_ntz")
+    empty_events = spark.createDataFrame([], "id bigint, type string, target_id string, data string, created_at timestamp_ntz")
+    companies = spark.createDataFrame([(10, "Acme")], "id bigint, name string")
+    places = spark.createDataFrame([(100, "Here")], "id bigint, address string")
+    users = spark.createDataFrame([(7, "Employer", 100, 1), (8, "Employer", None, None)], "id bigint, type string, place_id bigint, locale_id bigint")
+    offers = spark.createDataFrame([], "id bigint, job_id bigint, created_at timestamp_ntz")
+    skills = spark.createDataFrame([(1, "Sql"), (2, "Rust")], "id bigint, name string")
+    src = J.JobSources(
+        jobs=jobs, activities=empty_events, companies=companies, places=places, users=users, offers=offers, skills=skills,
+        roles=spark.createDataFrame([(5, "Backend")], "id bigint, name string"),
+        locales=spark.createDataFrame([(1, "en")], "id bigint, code string"),
+        employer_jobs=spark.createDataFrame([(1, 1, 7), (2, 1, 8), (3, 1, 99)], "id bigint, job_id bigint, employer_id bigint"),
+        jobs_skills=spark.createDataFrame([(1, 1, 1), (2, 1, 2), (3, 1, 1), (4, 1, 42)], "id bigint, job_id bigint, skill_id bigint"),
+        jobs_optional_skills=spark.createDataFrame([], "id bigint, job_id bigint, skill_id bigint"),
+        normalized_skills=spark.createDataFrame([("SQL",)], "name string"),
+    )
+    rows = {r.id: r for r in J.concept_jobs(src, dt.date(2027, 1, 1)).collect()}
+    one = rows[1]
+    assert one.company.name == "Acme" and one.bucket.name == "Backend" and one.place.address == "Here"
+    assert [(e.id, e.place is not None, e.locale is not None) for e in one.employer] == [(7, True, True), (8, False, False)]
+    assert [(s.id, s.normalized_name, s.name) for s in one.required_skills] == [(1, "sql", "Sql"), (1, "sql", "Sql"), (2, None, "Rust")]
+    assert one.optional_skills is None
+    assert rows[2].employer is None and rows[2].bucket is None and rows[2].required_skills is None
