@@ -192,3 +192,70 @@ def test_jobs_concept_with_link_tables(spark):
     assert [(s.id, s.normalized_name, s.name) for s in one.required_skills] == [(1, "sql", "Sql"), (1, "sql", "Sql"), (2, None, "Rust")]
     assert one.optional_skills is None
     assert rows[2].employer is None and rows[2].bucket is None and rows[2].required_skills is None
+
+
+def test_candidate_concept_with_every_child_table(spark):
+    from marketnest.plans import search as S
+    from marketnest.sources import schemas
+    t = dt.datetime(2026, 6, 1)
+    users = spark.createDataFrame([_user(1, profile_id=None), _user(2)], USERS)
+
+    def empty(schema):
+        return spark.createDataFrame([], schema)
+
+    src = C.CandidateSources(
+        users=users, profiles=empty(schemas.CANDIDATE_PROFILES), places=empty(schemas.PLACES), markets=empty(schemas.MARKETS),
+        employments=empty(schemas.EMPLOYMENTS), offers=empty(schemas.OFFERS), memberships=empty(schemas.AUCTION_MEMBERSHIPS),
+        skill_selections=empty(schemas.CANDIDATE_SKILL_SELECTIONS), skills=empty(schemas.SKILLS),
+        educations=spark.createDataFrame([(1, "U1", "BSc", 2010, 1, t, t, None, None), (2, "U2", None, 2015, 1, t, t, None, None)],
+                                         schemas.EDUCATIONS),
+        answers=spark.createDataFrame([(1, 1, "consulting", "y", t, t)], schemas.MATCHING_ANSWERS),
+        questions=spark.createDataFrame([(5, 900, 1, "q?", "open", "question")], schemas.CANDIDATE_QUESTIONS),
+        responses=spark.createDataFrame([(1, 5, "a!", "sent"), (2, 5, "b!", "sent")], schemas.QUESTION_RESPONSES),
+        favorites=spark.createDataFrame([(1, 1, 901, 30), (2, 1, 900, 31)], schemas.COMPANY_FAVORITES),
+        shortlistings=spark.createDataFrame([(1, 1, 70), (2, 1, 60), (3, 1, 60)], schemas.SHORTLISTINGS),
+        hidden_companies=spark.createDataFrame([(1, 1, 3)], schemas.CANDIDATE_HIDDEN_COMPANIES),
+        employer_hides=spark.createDataFrame([(1, 1, 900)], schemas.EMPLOYER_HIDES),
+        role_selections=spark.createDataFrame([(1, 1, 4, "2-4"), (2, 1, 99, None)], schemas.CANDIDATE_ROLE_SELECTIONS),
+        roles=spark.createDataFrame([(4, "Backend", 2, t, t, "backend")], schemas.ROLES),
+        place_selections=spark.createDataFrame([(1, 1, 11, None, t, t)], schemas.PLACE_SELECTIONS),
+    )
+    doc = {r.candidate_id: r for r in C.concept_candidates(src).collect()}
+    one, two = doc[1], doc[2]
+    assert [e.university for e in one.educations] == ["U1", "U2"]
+    assert [(r.message, r.response_message) for r in one.responses] == [("q?", "a!"), ("q?", "b!")]
+    assert [(f.employer_id, f.company_id) for f in one.favorites] == [(900, 31), (901, 30)]
+    assert one.shortlistings_job_ids == [60, 60, 70]
+    assert one.candidate_hidden_company_ids == [3] and one.hidden_by_employer_ids == [900]
+    assert [b and (b.bucket_id, b.name) for b in one.buckets] == [(4, "Backend"), None]
+    assert [p.place_id for p in one.place_selections] == [11]
+    assert two.educations is None and two.responses is None and two.buckets == [None] and two.place_selections == [None]
+    search = {r.candidate_id: r for r in S.candidate_search_document(C.concept_candidates(src), dt.date(2027, 1, 1)).collect()}
+    assert search[1].education_summary == "U2" and search[1].open_to_consulting is True
+    assert search[1].favorited_by_company_ids == [31, 30]
+    assert search[2].education_summary is None and search[2].favorited_by_company_ids == []
+
+
+def test_employer_concept_with_every_child_table(spark):
+    from marketnest.plans import employers as E
+    from marketnest.sources import schemas
+    t = dt.datetime(2026, 6, 1)
+    users = spark.createDataFrame([_user(900, "Employer", profile_id=1, company_id=10, place_id=100),
+                                   _user(901, "Employer", company_id=99)], USERS)
+    src = E.EmployerSources(
+        users=users,
+        companies=spark.createDataFrame([(10, "Acme")], "id bigint, name string"),
+        places=spark.createDataFrame([(100, "Here")], "id bigint, address string"),
+        offers=spark.createDataFrame([(3, 900), (1, 900)], "id bigint, employer_id bigint"),
+        profiles=spark.createDataFrame([(1, "Head of hiring", t, t)], schemas.EMPLOYER_PROFILES),
+        hides=spark.createDataFrame([(1, 5, 900), (2, None, 900)], schemas.EMPLOYER_HIDES),
+        questions=spark.createDataFrame([(7, 900, 5, "q?", "open", "question")], schemas.CANDIDATE_QUESTIONS),
+        responses=spark.createDataFrame([(1, 7, "a!", "sent")], schemas.QUESTION_RESPONSES),
+    )
+    rows = E.concept_employers(src).collect()
+    assert len(rows) == 1
+    r = rows[0]
+    assert r.employer_id == 900 and r.company.name == "Acme" and r.profiles.title == "Head of hiring"
+    assert r.hidden_candidates == [None, 5] and r.offer_ids == [1, 3]
+    assert [(x.sender_id, x.candidate_id, x.response_message) for x in r.responses] == [(900, 5, "a!")]
+    assert [p.address for p in r.places] == ["Here"]
