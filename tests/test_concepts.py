@@ -82,3 +82,13 @@ def test_jobs_concept_fanout_repeats_per_introduction(spark, sf001):
     extra = intro.join(kept, intro["job_id"] == kept["id"], "left_semi").select(F.sum(F.col("count") - 1)).first()[0] or 0
     assert fanned.count() == plain.count() + extra
     assert fanned.select("id").distinct().count() == plain.count()
+
+
+def test_known_schema_payload_round_trip_is_exact(spark, sf001):
+    from marketnest.sources.payloads import parse_known
+    from marketnest.sources.tables import SourceTables
+    t = SourceTables(spark, sf001)
+    nested = O.concept_offers_nested(t.offers, t.companies, t.auction_memberships)
+    parsed = parse_known(O.offer_payloads(t.offers, t.companies, t.auction_memberships), nested.schema)
+    assert parsed.schema.simpleString() == nested.schema.simpleString()
+    assert parsed.exceptAll(nested).count() == 0 and nested.exceptAll(parsed).count() == 0
