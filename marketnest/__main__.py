@@ -24,6 +24,7 @@ def parse_args(argv: list[str]) -> argparse.Namespace:
     pub.add_argument("--source", required=True, help="folder of the source export")
     pub.add_argument("--catalog", required=True, help="catalog root; one folder per concept")
     pub.add_argument("--concepts", default=",".join(publish.PUBLISH_ORDER), help="comma-separated concept names")
+    pub.add_argument("--activities-by-date", action="store_true", help="lay the activities snapshot out by event date")
     ref = sub.add_parser("refresh", help="candidate concept, search documents, JSON and bulk-load files")
     ref.add_argument("--source", required=True, help="folder of the source export")
     ref.add_argument("--output", required=True, help="folder for documents, json and bulk outputs")
@@ -38,7 +39,7 @@ def main(argv: list[str] | None = None, spark: SparkSession | None = None) -> di
     as_of = settings.as_of_date(spark, args.as_of)
     if args.command == "publish":
         names = [n for n in args.concepts.split(",") if n]
-        written = publish.publish_concepts(spark, args.source, args.catalog, as_of, names)
+        written = publish.publish_concepts(spark, args.source, args.catalog, as_of, names, args.activities_by_date)
     else:
         written = search.candidate_document_refresh(spark, args.source, args.output, as_of)
     print(json.dumps({"as_of": as_of.isoformat(), "written": written}))

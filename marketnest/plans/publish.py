@@ -51,14 +51,23 @@ def load_concept(spark: SparkSession, name: str, source_dir: str, as_of: str | d
 
 
 def publish_concepts(spark: SparkSession, source_dir: str, catalog_root: str, as_of: str | dt.date | None = None,
-                     names: Sequence[str] = PUBLISH_ORDER) -> dict[str, str]:
+                     names: Sequence[str] = PUBLISH_ORDER, activities_by_date: bool = False) -> dict[str, str]:
     """Build and write each named concept to ``<catalog_root>/<name>``, in order, all under
-    one ``as_of``. The first failure stops the run; a rerun rewrites every concept."""
+    one ``as_of``. The first failure stops the run; a rerun rewrites every concept.
+
+    ``activities_by_date`` adds ``event_date`` (the event's creation date) to the activities
+    snapshot and lays it out in one folder per date, so readers of a few days skip the rest.
+    """
     run_date = settings.as_of_date(spark, as_of)
     tables = SourceTables(spark, source_dir)
     written = {}
     for name in names:
-        written[name] = write_snapshot(CONCEPTS[name](tables, run_date), catalog_root, name)
+        concept = CONCEPTS[name](tables, run_date)
+        partitions: tuple[str, ...] = ()
+        if name == "activities" and activities_by_date:
+            concept = concept.withColumn("event_date", F.to_date("created_at"))
+            partitions = ("event_date",)
+        written[name] = write_snapshot(concept, catalog_root, name, partitions)
     return written
 
 

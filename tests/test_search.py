@@ -106,3 +106,11 @@ def test_command_line_publish(spark, sf001, capsys):
                     "--as-of", "2027-01-01"], spark=spark)
     assert set(written) == {"activities", "offers"}
     assert '"as_of": "2027-01-01"' in capsys.readouterr().out
+
+
+def test_publishing_activities_by_date(spark, sf001):
+    root = new_run_folder(spark, "catalog-dated")
+    P.publish_concepts(spark, sf001, root, names=["activities"], activities_by_date=True)
+    dated = spark.read.parquet(f"{root}/activities")
+    assert "event_date" in dated.columns
+    assert dated.count() == P.load_concept(spark, "activities", sf001).count()
