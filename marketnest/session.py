@@ -8,8 +8,9 @@ import uuid
 
 from pyspark.sql import SparkSession
 
-# Settings every marketnest job relies on. They are applied only where the session
-# leaves them unset, so a cluster's own configuration always wins.
+# Settings every marketnest job relies on: UTC session time, adaptive execution with
+# partition coalescing and skew-join splitting, and timestamp-without-zone Parquet reads.
+# ``build_session`` applies them; values passed in its ``conf`` argument take precedence.
 RECOMMENDED_CONF = {
     "spark.sql.session.timeZone": "UTC",
     "spark.sql.adaptive.enabled": "true",
@@ -20,9 +21,10 @@ RECOMMENDED_CONF = {
 
 
 def build_session(app_name: str = "marketnest", master: str | None = None, conf: dict | None = None) -> SparkSession:
-    """Create (or reuse) a session with marketnest's defaults.
+    """Create (or reuse) a session with marketnest's settings plus ``conf``.
 
     ``master`` is only needed outside a cluster launcher, e.g. ``local[8]`` on a laptop.
+    The Spark UI is off unless ``conf`` turns it on.
     """
     builder = SparkSession.builder.appName(app_name)
     if master:
