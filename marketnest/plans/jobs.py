@@ -1,4 +1,4 @@
-"""Job jobs: the jobs concept, the active-job rule and the skill vocabulary."""
+"""Work on the jobs table: the jobs concept, the active-job rule and the skill vocabulary."""
 
 from __future__ import annotations
 
