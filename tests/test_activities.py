@@ -170,3 +170,10 @@ def test_raw_ingest_with_every_row_quarantined(spark, tmp_path):
     root = tmp_path / "export"
     _events(spark, rows).write.parquet(str(root / "activities.parquet"))
     assert A.activities_raw_ingest_job(spark, str(root)).count() == 0
+
+
+def test_readback_reads_only_the_selected_columns(spark, sf001):
+    df = A.published_concept_readback_job(spark, sf001)
+    plan = df._jdf.queryExecution().executedPlan().toString()
+    assert "ReadSchema: struct<id:bigint,type:string,created_at:timestamp_ntz,job_id:string>" in plan
+    assert "IsNotNull(job_id)" in plan
