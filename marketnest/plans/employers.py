@@ -16,6 +16,7 @@ from marketnest.sources.tables import SourceTables
 
 
 def employer_users(users: DataFrame) -> DataFrame:
+    """Users of type exactly ``Employer``; all columns unchanged."""
     return subtype_filter(users, EMPLOYER)
 
 
@@ -27,6 +28,7 @@ def employers_with_company(users: DataFrame, companies: DataFrame) -> DataFrame:
 
 
 def employer_keys(users: DataFrame) -> DataFrame:
+    """``employer_id`` of every employer."""
     return employer_users(users).select(F.col("id").alias("employer_id"))
 
 
