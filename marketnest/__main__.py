@@ -18,6 +18,7 @@ from marketnest.session import build_session
 
 
 def parse_args(argv: list[str]) -> argparse.Namespace:
+    """Parse the command line."""
     parser = argparse.ArgumentParser(prog="marketnest")
     sub = parser.add_subparsers(dest="command", required=True)
     pub = sub.add_parser("publish", help="build and write every concept as a Parquet snapshot")
@@ -34,6 +35,7 @@ def parse_args(argv: list[str]) -> argparse.Namespace:
 
 
 def main(argv: list[str] | None = None, spark: SparkSession | None = None) -> dict[str, str]:
+    """Run one command; return the paths written."""
     args = parse_args(sys.argv[1:] if argv is None else argv)
     spark = spark or build_session(f"marketnest-{args.command}")
     as_of = settings.as_of_date(spark, args.as_of)

@@ -175,46 +175,56 @@ def concept_activities_job(spark: SparkSession, source_dir: str) -> DataFrame:
 
 
 def trailing_days_activities_job(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Activities from midnight 30 days before the run date onward; repeats kept."""
     return trailing_days_filter(read_table(spark, source_dir, "activities"), "created_at",
                                 settings.as_of_date(spark), settings.ACTIVITY_LOOKBACK_DAYS)
 
 
 def activity_type_allow_list_job(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Activities of an exact job-related event type; repeats kept."""
     return in_list_filter(read_table(spark, source_dir, "activities"), "type", settings.JOB_EVENT_TYPES)
 
 
 def activities_with_job_key_job(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Activities whose JSON data has a top-level job_id key; repeats kept."""
     return json_key_filter(read_table(spark, source_dir, "activities"), "data", JOB_KEY)
 
 
 def typed_event_keys_job(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Integer job and offer keys of every distinct activity."""
     return typed_event_keys(read_table(spark, source_dir, "activities"))
 
 
 def recently_viewed_jobs_job(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Distinct job ids with candidate-view events in the last 20 days."""
     return recently_viewed_jobs(read_table(spark, source_dir, "activities"), settings.as_of_date(spark))
 
 
 def viewed_job_flag_job(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Every job, flagged when it was viewed in the last 20 days."""
     t = SourceTables(spark, source_dir)
     return viewed_job_flag(t.jobs, recently_viewed_jobs(t.activities, settings.as_of_date(spark)))
 
 
 def introduced_offers_job(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Recent offers paired with the recent introduction events that target them."""
     t = SourceTables(spark, source_dir)
     return introduced_offers(t.offers, t.activities, settings.as_of_date(spark))
 
 
 def job_introduction_fanout_job(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Every job, repeated once per recent introduction of one of its offers (at least once)."""
     t = SourceTables(spark, source_dir)
     return job_introduction_fanout(t.jobs, introduced_offers(t.offers, t.activities, settings.as_of_date(spark)))
 
 
 def job_view_reach_estimate_job(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Distinct candidates viewed per job in the last 30 days."""
     return job_view_reach_estimate(read_table(spark, source_dir, "activities"), settings.as_of_date(spark))
 
 
 def activity_payloads_job(spark: SparkSession, source_dir: str) -> DataFrame:
+    """The activities concept as one JSON payload per event."""
     concept = concept_activities(read_table(spark, source_dir, "activities"), settings.as_of_date(spark))
     return activity_payloads(concept)
 

@@ -112,10 +112,12 @@ def employment_order(employments: DataFrame) -> list[Column]:
 
 
 def nested_employments(employments: DataFrame) -> DataFrame:
+    """Per candidate, whole employment rows ordered by start date (NULLs first), then id."""
     return nest(employments, "user_id", "employments", order_by=employment_order(employments), key_alias="candidate_id")
 
 
 def nested_educations(educations: DataFrame) -> DataFrame:
+    """Per candidate, whole education rows ordered by graduation year (NULLs first), then id."""
     return nest(educations, "candidate_id", "educations", order_by=[F.col("graduation_year"), F.col("id")])
 
 
@@ -170,6 +172,7 @@ _RESPONSE_FIELDS = ["candidate_id", "message", "status", "type", "response_messa
 
 
 def nested_responses(pairs: DataFrame, key: str = "candidate_id", with_sender: bool = False) -> DataFrame:
+    """Per key (candidate or sender), the question and response pairs as structs."""
     fields = (["sender_id"] if with_sender else []) + _RESPONSE_FIELDS
     value = F.struct(*[F.col(c) for c in fields])
     order = [F.col("question_id")] + [F.col(c) for c in fields]
@@ -371,30 +374,36 @@ def _profile_projection(users: DataFrame, profiles: DataFrame, *cols: Column) ->
 
 
 def job_type_preference(users: DataFrame, profiles: DataFrame) -> DataFrame:
+    """``candidate_id`` and the job-type preference label."""
     p = F.col("profile")
     return _profile_projection(users, profiles, sf.job_type_preference(p["desired_job_types"], p["fulltime_contract_preference"])
                                .alias("job_type_preference"))
 
 
 def numeric_years_of_experience(users: DataFrame, profiles: DataFrame) -> DataFrame:
+    """``candidate_id`` and the years of experience read from the profile's range text."""
     return _profile_projection(users, profiles, years_from_range(F.col("profile")["primary_role_experience"])
                                .alias("numeric_years_of_experience"))
 
 
 def number_of_reports_range(users: DataFrame, profiles: DataFrame) -> DataFrame:
+    """``candidate_id`` and the number-of-reports bounds."""
     return _profile_projection(users, profiles, bounds_from_range(F.col("profile")["number_of_reports"])
                                .alias("number_of_reports_range"))
 
 
 def work_auths(users: DataFrame, profiles: DataFrame) -> DataFrame:
+    """``candidate_id`` and the US work-authorization flags."""
     return _profile_projection(users, profiles, sf.work_auths(F.col("profile")["work_authorizations"]).alias("work_auths"))
 
 
 def resume_metadata(users: DataFrame, profiles: DataFrame, address_prefix: str) -> DataFrame:
+    """``candidate_id`` and the resume file details with a download address."""
     return _profile_projection(users, profiles, sf.resume_metadata(F.col("profile"), address_prefix).alias("resume"))
 
 
 def rejected_flag(users: DataFrame) -> DataFrame:
+    """``candidate_id`` and whether the candidate counts as rejected (not approved)."""
     return candidate_keys(users, "approved").select("candidate_id", sf.rejected("approved").alias("rejected"))
 
 
@@ -425,11 +434,13 @@ def skill_pairs(users: DataFrame, selections: DataFrame, skills: DataFrame) -> D
 
 
 def top_skills(users: DataFrame, selections: DataFrame, skills: DataFrame, k: int = 5) -> DataFrame:
+    """``candidate_id`` and the first ``k`` skills selected."""
     ordered = skills_ordered(users, selections, skills)
     return ordered.select("candidate_id", sf.top_skills("skills", k).alias("top_skills"))
 
 
 def skills_list(users: DataFrame, selections: DataFrame, skills: DataFrame) -> DataFrame:
+    """``candidate_id`` and the selected skill names joined by commas."""
     ordered = skills_ordered(users, selections, skills)
     return ordered.select("candidate_id", sf.skills_list("skills").alias("skills_list"))
 
@@ -464,128 +475,154 @@ def _t(spark: SparkSession, source_dir: str) -> SourceTables:
 
 
 def candidate_users_job(spark, source_dir):
+    """Users of type Candidate."""
     return candidate_users(_t(spark, source_dir).users)
 
 
 def candidate_point_lookup_job(spark, source_dir, candidate_id: int = 1):
+    """The candidate user row with the given id, if any."""
     return point_lookup(_t(spark, source_dir).users, candidate_id, subtype=CANDIDATE)
 
 
 def candidate_profile_embed_job(spark, source_dir):
+    """Each candidate with the profile as one struct."""
     t = _t(spark, source_dir)
     return profile_embed(t.users, t.candidate_profiles)
 
 
 def candidate_profile_flat_job(spark, source_dir):
+    """Each candidate with the profile columns spread into the row."""
     t = _t(spark, source_dir)
     return profile_flat(t.users, t.candidate_profiles)
 
 
 def place_market_join_job(spark, source_dir):
+    """Each candidate with the home place and market columns, where the place anchors a market."""
     t = _t(spark, source_dir)
     return place_market_columns(t.users, t.places, t.markets)
 
 
 def enrich_users_with_place_job(spark, source_dir):
+    """Every user with the home place's columns."""
     t = _t(spark, source_dir)
     return users_with_home(t.users, t.places)
 
 
 def geo_point_job(spark, source_dir):
+    """Each candidate's home coordinates as an object and as a longitude-first pair."""
     t = _t(spark, source_dir)
     return geo_point(t.users, t.places, t.markets)
 
 
 def candidate_offers_and_employments_job(spark, source_dir):
+    """Each candidate with arrays of employments and offers."""
     t = _t(spark, source_dir)
     return offers_and_employments(t.users, t.employments, t.offers)
 
 
 def candidate_memberships_nested_job(spark, source_dir):
+    """Each candidate with the array of auction memberships."""
     t = _t(spark, source_dir)
     return memberships_nested(t.users, t.auction_memberships)
 
 
 def latest_employment_job(spark, source_dir):
+    """Each candidate with the latest employment's columns."""
     t = _t(spark, source_dir)
     return latest_employment(t.users, t.employments)
 
 
 def work_summary_job(spark, source_dir):
+    """Each candidate's one-line summary of the latest employment."""
     t = _t(spark, source_dir)
     return work_summary(t.users, t.employments)
 
 
 def hoist_profile_fields_job(spark, source_dir):
+    """Each candidate with the search-relevant profile fields at the top level."""
     t = _t(spark, source_dir)
     return hoisted_profile_fields(t.users, t.candidate_profiles)
 
 
 def recent_offers_count_job(spark, source_dir):
+    """Each candidate's number of offers in the last three calendar months."""
     t = _t(spark, source_dir)
     return recent_offers_count(t.users, t.offers, settings.as_of_date(spark))
 
 
 def job_type_preference_job(spark, source_dir):
+    """Each candidate's job-type preference label."""
     t = _t(spark, source_dir)
     return job_type_preference(t.users, t.candidate_profiles)
 
 
 def numeric_years_of_experience_job(spark, source_dir):
+    """Each candidate's years of experience."""
     t = _t(spark, source_dir)
     return numeric_years_of_experience(t.users, t.candidate_profiles)
 
 
 def number_of_reports_range_job(spark, source_dir):
+    """Each candidate's number-of-reports bounds."""
     t = _t(spark, source_dir)
     return number_of_reports_range(t.users, t.candidate_profiles)
 
 
 def work_auths_job(spark, source_dir):
+    """Each candidate's US work-authorization flags."""
     t = _t(spark, source_dir)
     return work_auths(t.users, t.candidate_profiles)
 
 
 def resume_metadata_job(spark, source_dir):
+    """Each candidate's resume details with a download address."""
     t = _t(spark, source_dir)
     return resume_metadata(t.users, t.candidate_profiles, RESUME_ADDRESS_PREFIX)
 
 
 def rejected_flag_job(spark, source_dir):
+    """Each candidate's rejected flag."""
     return rejected_flag(_t(spark, source_dir).users)
 
 
 def index_metadata_job(spark, source_dir):
+    """Each candidate's search-index metadata at the configured run time."""
     t = _t(spark, source_dir)
     return index_metadata(t.users, t.candidate_profiles, settings.index_run_time(spark))
 
 
 def candidate_skills_ordered_job(spark, source_dir):
+    """Each candidate's skill names in selection order."""
     t = _t(spark, source_dir)
     return skills_ordered(t.users, t.candidate_skill_selections, t.skills)
 
 
 def candidate_skill_pairs_job(spark, source_dir):
+    """Each candidate's (skill name, primary role) pairs."""
     t = _t(spark, source_dir)
     return skill_pairs(t.users, t.candidate_skill_selections, t.skills)
 
 
 def top_skills_job(spark, source_dir):
+    """Each candidate's first five skills."""
     t = _t(spark, source_dir)
     return top_skills(t.users, t.candidate_skill_selections, t.skills)
 
 
 def skills_list_job(spark, source_dir):
+    """Each candidate's skill names as one text."""
     t = _t(spark, source_dir)
     return skills_list(t.users, t.candidate_skill_selections, t.skills)
 
 
 def place_candidate_counts_job(spark, source_dir):
+    """Candidates living in each place."""
     t = _t(spark, source_dir)
     return place_candidate_counts(t.places, t.users)
 
 
 def concept_candidates_job(spark, source_dir):
+    """The candidate concept over an export (optional child tables used when present)."""
     return concept_candidates(CandidateSources.from_export(_t(spark, source_dir)))
 
 
@@ -700,6 +737,7 @@ def candidate_card(users: DataFrame, profiles: DataFrame, selections: DataFrame,
 
 
 def candidate_card_job(spark, source_dir):
+    """The profile card of every candidate."""
     t = _t(spark, source_dir)
     return candidate_card(t.users, t.candidate_profiles, t.candidate_skill_selections, t.skills, t.places,
                           role_selections=t.optional("candidate_role_selections"), roles=t.optional("roles"),

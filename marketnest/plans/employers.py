@@ -52,6 +52,7 @@ def hidden_candidates_by_employer(employers: DataFrame, hides: DataFrame) -> Dat
 
 @dataclass
 class EmployerSources:
+    """Inputs of the employers concept; child tables an export lacks may be ``None``."""
     users: DataFrame
     companies: DataFrame
     places: DataFrame
@@ -109,14 +110,17 @@ def concept_employers(src: EmployerSources) -> DataFrame:
 
 
 def employers_with_company_job(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Employers whose company exists."""
     t = SourceTables(spark, source_dir)
     return employers_with_company(t.users, t.companies)
 
 
 def employer_offer_ids_job(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Each employer's offer ids."""
     t = SourceTables(spark, source_dir)
     return employer_offer_ids(employer_keys(t.users), t.offers)
 
 
 def concept_employers_job(spark: SparkSession, source_dir: str) -> DataFrame:
+    """The employers concept over an export."""
     return concept_employers(EmployerSources.from_export(SourceTables(spark, source_dir)))

@@ -90,6 +90,7 @@ def job_employer_documents(employer_jobs: DataFrame, users: DataFrame, places: D
 
 @dataclass
 class JobSources:
+    """Inputs of the jobs concept; link tables an export lacks may be ``None``."""
     jobs: DataFrame
     activities: DataFrame
     companies: DataFrame
@@ -157,20 +158,24 @@ def concept_jobs(src: JobSources, as_of: dt.date, days: int = settings.JOB_LOOKB
 
 
 def active_jobs_job(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Jobs worth publishing as of the run date."""
     t = SourceTables(spark, source_dir)
     as_of = settings.as_of_date(spark)
     return active_jobs(t.jobs, recently_viewed_jobs(t.activities, as_of), as_of)
 
 
 def jobs_outside_denied_companies_job(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Jobs whose company is set and not denied."""
     return jobs_outside_denied_companies(SourceTables(spark, source_dir).jobs)
 
 
 def skill_vocabulary_job(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Distinct lower-cased skill names."""
     return skill_vocabulary(SourceTables(spark, source_dir).skills)
 
 
 def concept_jobs_job(spark: SparkSession, source_dir: str) -> DataFrame:
+    """The jobs concept over an export, one row per job."""
     return concept_jobs(JobSources.from_export(SourceTables(spark, source_dir)), settings.as_of_date(spark))
 
 

@@ -145,9 +145,11 @@ def membership_curation_score(memberships: DataFrame, users: DataFrame, profiles
 
 
 def market_fallback_resolution_job(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Each market's final fallback market and the steps to it."""
     return resolve_fallback_chains(SourceTables(spark, source_dir).markets)
 
 
 def membership_curation_score_job(spark: SparkSession, source_dir: str) -> DataFrame:
+    """An approval score for every auction membership."""
     t = SourceTables(spark, source_dir)
     return membership_curation_score(t.auction_memberships, t.users, t.candidate_profiles)

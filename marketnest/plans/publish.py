@@ -82,6 +82,7 @@ def published_row_counts(spark: SparkSession, catalog_root: str, names: Sequence
 
 
 def publish_concepts_job(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Publish all five concepts to a fresh catalog folder; return their row counts."""
     root = new_run_folder(spark, "catalog")
     publish_concepts(spark, source_dir, root)
     return published_row_counts(spark, root)

@@ -81,12 +81,14 @@ def candidate_search_document(candidates: DataFrame, as_of: dt.date, with_exampl
 
 
 def search_documents_from_export(spark: SparkSession, source_dir: str, with_example_fields: bool = False) -> DataFrame:
+    """Search documents over the candidate concept built from an export."""
     tables = SourceTables(spark, source_dir)
     concept = concept_candidates(CandidateSources.from_export(tables))
     return candidate_search_document(concept, settings.as_of_date(spark), with_example_fields)
 
 
 def candidate_search_document_job(spark: SparkSession, source_dir: str) -> DataFrame:
+    """The 41-field search document of every candidate."""
     return search_documents_from_export(spark, source_dir)
 
 

@@ -8,6 +8,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 
 def snapshot_path(root: str, concept: str) -> str:
+    """Folder of one concept under a catalog root."""
     return f"{root.rstrip('/')}/{concept}"
 
 

@@ -16,6 +16,7 @@ DEFAULT_LAYOUT = "{root}/{table}.parquet"
 
 
 def table_path(root: str, table: str, layout: str = DEFAULT_LAYOUT) -> str:
+    """Location of one table of an export."""
     return layout.format(root=root.rstrip("/"), table=table)
 
 

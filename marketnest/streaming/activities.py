@@ -79,6 +79,7 @@ def stream_concept_activities_job(spark: SparkSession, source_dir: str) -> DataF
 
 
 def stream_recently_viewed_jobs_job(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Stream the export's activity files through the viewed-jobs rule; return the sink's rows."""
     landing = table_path(source_dir, "activities")
     events = activity_stream(spark, source_dir, file_glob=landing.rsplit("/", 1)[-1])
     return _run_to_completion(viewed_jobs_stream(events, settings.as_of_date(spark)), spark, "stream-viewed-jobs")
