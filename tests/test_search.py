@@ -114,3 +114,10 @@ def test_publishing_activities_by_date(spark, sf001):
     dated = spark.read.parquet(f"{root}/activities")
     assert "event_date" in dated.columns
     assert dated.count() == P.load_concept(spark, "activities", sf001).count()
+
+
+def test_bulk_lines_name_the_index_and_keep_every_field(spark, sf001):
+    lines = [r.value for r in S.candidate_search_bulk_export_job(spark, sf001).limit(40).collect()]
+    for action, doc in zip(lines[0::2], lines[1::2]):
+        assert json.loads(action)["index"]["_index"] == S.SEARCH_INDEX
+        assert len(json.loads(doc)) == 42
