@@ -22,11 +22,11 @@ from marketnest.llm.texts import mix
 K = 8
 ORDERS = 64
 # Long texts are worked on in pieces of so many k-mers.
-BLOCK = 1 << 13
+BLOCK = 1 << 12
 
 _random = np.random.default_rng(11)
-_FLIP = _random.integers(0, 1 << 32, (ORDERS, 1), dtype=np.uint32)
 _FACTOR = _random.integers(0, 1 << 31, (ORDERS, 1), dtype=np.uint32) * np.uint32(2) + np.uint32(1)
+_room = np.empty((ORDERS, BLOCK), np.uint32)
 
 
 def numbered_kmers(text: bytes) -> np.ndarray:
@@ -55,7 +55,8 @@ def fingerprint(text: str | None) -> str:
     rows = np.arange(ORDERS)
     values, places = [], []
     for start in range(0, len(low), BLOCK):
-        hashed = (low[start: start + BLOCK] ^ _FLIP) * _FACTOR
+        part = low[start: start + BLOCK]
+        hashed = np.multiply(part, _FACTOR, out=_room[:, : len(part)])
         for _ in range(min(2, hashed.shape[1])):
             at = hashed.argmin(1)
             values.append(hashed[rows, at])
