@@ -10,6 +10,7 @@ merges are done together, and a pre-token of n bytes costs n merges however long
 from __future__ import annotations
 
 import base64
+import os
 from collections import defaultdict
 from collections.abc import Iterator
 from functools import lru_cache
@@ -17,24 +18,15 @@ from functools import lru_cache
 import numpy as np
 import pyarrow as pa
 import regex
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession, functions as F
 
-from marketnest.llm.texts import SLICE_BYTES
+from marketnest.llm.chunk_ids import ChunkEncoder, Codes, gather, text_groups
+from marketnest.llm.texts import documents
 
 # The split pattern of the public byte-level vocabularies.
 PATTERN = regex.compile(r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+""")
 # A space beside other white space, where a text may not be cut before the space.
 _WIDE_GAP = regex.compile(r"\s (?:\s|$)|\x00")
-# Distinct chunks of text whose ids a task remembers.
-REMEMBERED = 400_000
-
-
-def gather(flat: np.ndarray, starts: np.ndarray, sizes: np.ndarray, codes: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-    """Concatenate the slices ``codes`` of ``flat``; also the running total of their sizes, from 0."""
-    own = sizes[codes]
-    total = np.concatenate([[0], np.cumsum(own)])
-    return flat[np.repeat(starts[codes] - total[:-1], own) + np.arange(total[-1])], total
-
 
 class RankQueue:
     """Positions by merge rank, lowest rank first."""
@@ -169,54 +161,20 @@ def vocabulary(ranks: bytes) -> Vocabulary:
     return Vocabulary(ranks)
 
 
-class _Codes(dict):
-    """Numbers its keys as they are first seen."""
-
-    def __missing__(self, key: str) -> int:
-        self[key] = code = len(self)
-        return code
-
-
-class Encoder:
-    """Encodes texts; remembers the ids of the chunks that it has seen."""
-
-    def __init__(self, vocab: Vocabulary) -> None:
-        self.vocab = vocab
-        self._forget()
+def encoder(vocab: Vocabulary) -> ChunkEncoder:
+    """Cuts texts before single spaces, where a pre-token always ends, and remembers the chunks' ids."""
+    def split(text: str) -> list[str]:
+        return PATTERN.findall(text) if _WIDE_GAP.search(text) else text.replace(" ", "\0 ").split("\0")
 
-    def _forget(self) -> None:
-        self.codes = _Codes()
-        self.flat, self.sizes = np.zeros(0, np.int32), np.zeros(0, np.int64)
-
-    def _learn(self) -> None:
-        """Encode the chunks that are new since the last call."""
-        new = list(self.codes)[len(self.sizes):] if len(self.codes) > len(self.sizes) else []
-        if not new:
-            return
-        pieces = _Codes()
-        split = [[pieces[p] for p in PATTERN.findall(chunk)] for chunk in new]
-        flat, counts = self.vocab.encode_pieces([p.encode("utf-8", "surrogatepass") for p in pieces])
-        own = np.fromiter((code for parts in split for code in parts), np.int64)
+    def learn(chunks: list[str]) -> tuple[np.ndarray, np.ndarray]:
+        pieces = Codes()
+        parts = [[pieces[p] for p in PATTERN.findall(chunk)] for chunk in chunks]
+        flat, counts = vocab.encode_pieces([p.encode("utf-8", "surrogatepass") for p in pieces])
+        own = np.fromiter((code for codes in parts for code in codes), np.int64)
         ids, total = gather(flat, np.cumsum(counts) - counts, counts, own)
-        ends = np.cumsum([len(parts) for parts in split])
-        self.flat = np.concatenate([self.flat, ids.astype(np.int32)])
-        self.sizes = np.concatenate([self.sizes, np.diff(total[ends], prepend=0)])
-
-    def encode(self, texts: list[str | None]) -> tuple[np.ndarray, np.ndarray]:
-        """Ids of all texts in one array, and where each text's ids start (plus the total)."""
-        if len(self.codes) > REMEMBERED:
-            self._forget()
-        codes, ends = [], [0]
-        for text in texts:
-            if text:
-                chunks = PATTERN.findall(text) if _WIDE_GAP.search(text) else text.replace(" ", "\0 ").split("\0")
-                codes.append(np.fromiter(map(self.codes.__getitem__, chunks), np.int32, len(chunks)))
-            ends.append(ends[-1] + (len(codes[-1]) if text else 0))
-        self._learn()
-        if not codes:
-            return np.zeros(0, np.int32), np.zeros(len(ends), np.int64)
-        ids, total = gather(self.flat, np.cumsum(self.sizes) - self.sizes, self.sizes, np.concatenate(codes))
-        return ids, total[ends]
+        return ids, np.diff(total[np.cumsum([len(codes) for codes in parts])], prepend=0)
+
+    return ChunkEncoder(split, learn)
 
 
 def read_ranks(path: str) -> bytes:
@@ -225,19 +183,6 @@ def read_ranks(path: str) -> bytes:
         return file.read()
 
 
-def text_groups(column: pa.Array, limit: int = 8 * SLICE_BYTES) -> Iterator[tuple[int, list[str | None]]]:
-    """First row and texts of groups of about ``limit`` code points."""
-    group, size, first = [], 0, 0
-    for row, text in enumerate(column):
-        group.append(text.as_py())
-        size += len(group[-1] or "")
-        if size >= limit:
-            yield first, group
-            group, size, first = [], 0, row + 1
-    if group:
-        yield first, group
-
-
 def encode(docs: DataFrame, ranks: bytes) -> DataFrame:
     """doc_id and ids (array of int) for each row; a null or empty text has no ids.
 
@@ -245,10 +190,10 @@ def encode(docs: DataFrame, ranks: bytes) -> DataFrame:
     doc_id and text are ignored.
     """
     def convert(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        encoder = Encoder(vocabulary(ranks))
+        encoding = encoder(vocabulary(ranks))
         for batch in batches:
             for first, texts in text_groups(batch.column("text")):
-                ids, starts = encoder.encode(texts)
+                ids, starts = encoding.encode(texts)
                 yield pa.RecordBatch.from_arrays(
                     [batch.column("doc_id").slice(first, len(texts)), pa.ListArray.from_arrays(pa.array(starts, pa.int32()), pa.array(ids, pa.int32()))],
                     ["doc_id", "ids"])
@@ -267,3 +212,12 @@ def decode(encoded: DataFrame, ranks: bytes) -> DataFrame:
             yield pa.RecordBatch.from_arrays([batch.column("doc_id"), lists, pa.array(decoded, pa.binary())], ["doc_id", "ids", "decoded"])
 
     return encoded.select("doc_id", "ids").mapInArrow(convert, "doc_id long, ids array<int>, decoded binary")
+
+
+def tokenize_job(spark: SparkSession, source_dir: str, tokenizer_dir: str | None = None) -> DataFrame:
+    """Encode all documents and decode the ids again: doc_id, n_tokens and digests of ids and bytes."""
+    ranks = read_ranks(os.path.join(tokenizer_dir or os.environ["TOKENIZER_DIR"], "byte_bpe_multi_50k.tiktoken"))
+    return decode(encode(documents(spark, source_dir), ranks), ranks).select(
+        "doc_id", F.size("ids").cast("long").alias("n_tokens"),
+        F.sha2(F.array_join(F.col("ids").cast("array<string>"), ",").cast("binary"), 256).alias("ids_sha256"),
+        F.sha2("decoded", 256).alias("decoded_sha256"))

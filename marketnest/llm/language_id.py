@@ -130,28 +130,37 @@ def train_tagger(labelled: DataFrame) -> LanguageTagger:
     return tagger
 
 
+def _known_letters() -> Column:
+    return F.coalesce(F.col("text").cast("string").rlike(r"\p{L}"), F.lit(False)).alias("letters")
+
+
+def _predicted(batch: pa.RecordBatch, tagger: LanguageTagger) -> Iterator[tuple[int, int, np.ndarray, np.ndarray]]:
+    """First row, end row, language codes (-1: unknown) and scores for slices of a batch with text and letters."""
+    for first, end, data, offsets in slices(batch.column("text")):
+        letters = batch.column("letters").slice(first, end - first).to_numpy(zero_copy_only=False)
+        if not tagger.languages:
+            yield first, end, np.full(end - first, -1), np.zeros(end - first)
+            continue
+        scores = tagger.scores(data, offsets)
+        yield first, end, np.where(letters, scores.argmax(1), -1), np.clip(np.where(letters, scores.max(1), 0), 0, 1)
+
+
 def predict_languages(docs: DataFrame, tagger: LanguageTagger) -> DataFrame:
     """doc_id, lang_pred and score (mean probability of that language) for each row.
 
     A null text or one without a letter is ``und`` with score 0, as is every text if the
     tagger knows no language. Columns besides doc_id and text are ignored.
     """
+    names = [*tagger.languages, UNKNOWN]
+
     def convert(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            for first, end, data, offsets in slices(batch.column("text")):
-                scores = tagger.scores(data, offsets)
-                best = scores.argmax(1)
-                letters = np.array(batch.column("letters").slice(first, end - first).to_pylist(), bool)
+            for first, end, codes, scores in _predicted(batch, tagger):
                 yield pa.RecordBatch.from_arrays(
-                    [batch.column("doc_id").slice(first, end - first),
-                     pa.array([tagger.languages[k] if known else UNKNOWN for k, known in zip(best, letters)], pa.string()),
-                     pa.array(np.clip(np.where(letters, scores.max(1), 0), 0, 1))], ["doc_id", "lang_pred", "score"])
-
-    text = F.col("text").cast("string")
-    letters = F.coalesce(text.rlike(r"\p{L}"), F.lit(False)) if tagger.languages else F.lit(False)
-    if not tagger.languages:
-        return docs.select(F.col("doc_id").cast("long"), F.lit(UNKNOWN).alias("lang_pred"), F.lit(0.0).alias("score"))
-    return docs.select(F.col("doc_id").cast("long"), text.alias("text"), letters.alias("letters")).mapInArrow(
+                    [batch.column("doc_id").slice(first, end - first), pa.array([names[k] for k in codes], pa.string()), pa.array(scores)],
+                    ["doc_id", "lang_pred", "score"])
+
+    return docs.select(F.col("doc_id").cast("long"), F.col("text").cast("string"), _known_letters()).mapInArrow(
         convert, "doc_id long, lang_pred string, score double")
 
 
@@ -160,10 +169,16 @@ def held_out(parts: int, part: int) -> Column:
     return F.crc32(F.col("doc_id").cast("string")) % parts == part
 
 
-def keep_known_languages(docs: DataFrame, least_score: float = 0.5) -> DataFrame:
-    """The rows whose language is recognised, columns unchanged; texts without letters go."""
-    known = predict_languages(docs, train_tagger(docs)).where((F.col("lang_pred") != UNKNOWN) & (F.col("score") >= least_score))
-    return docs.join(known.select(F.col("doc_id").alias("known_id")), docs["doc_id"] == F.col("known_id"), "left_semi")
+def keep_known_languages(docs: DataFrame, tagger: LanguageTagger, least_score: float = 0.5) -> DataFrame:
+    """The rows whose language the tagger recognises, columns unchanged; texts without letters go."""
+    def convert(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            for first, end, codes, scores in _predicted(batch, tagger):
+                rows = batch.select(["row"]).slice(first, end - first)
+                yield rows.filter(pa.array((codes >= 0) & (scores >= least_score)))
+
+    rows = docs.select(F.struct(*[F.col(f"`{c}`") for c in docs.columns]).alias("row"), F.col("text").cast("string"), _known_letters())
+    return rows.mapInArrow(convert, rows.select("row").schema).select("row.*")
 
 
 def language_id_job(spark: SparkSession, source_dir: str) -> DataFrame:
