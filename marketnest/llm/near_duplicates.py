@@ -4,17 +4,20 @@ A document's set holds its distinct shingles of five lower-cased words; a text w
 words is one shingle, and a text without words has an empty set and no duplicates. Two
 documents are linked when the Jaccard similarity of their sets is at least 75 percent.
 
-1. Every document gets 128 registers. A register keeps the smallest shingle hash of its
+1. Every document gets 256 registers. A register keeps the smallest shingle hash of its
    bucket, compressed to a leading-zero count and ten mantissa bits.
 2. Documents with equal sets form one class; one document stands for the class from here on.
-3. Four registers make a band. Documents that share a band are candidates. Each is first
-   compared with the band's smallest document only, so a group of n near copies costs n
-   comparisons. Then the members that are still apart from the band's largest component are
-   compared with every member of the other components, so no link is lost.
+3. Six registers make a band. Documents that share a band are candidates if their sizes, and
+   one bit of each register, leave room for the similarity. Each is first compared with the
+   band's smallest document only, so a group of n near copies costs n comparisons. Members that
+   are still apart from the band's largest component are compared with another of its documents,
+   a different one for each band, and those left after that with every member of the other
+   components, so no link is lost.
 4. Candidates pass a similarity estimate from the registers, five standard errors below the
    threshold, and then a comparison of their full shingle sets.
 
-Two documents at exactly 75 percent share no band about once in 200,000 pairs.
+Two documents at exactly 75 percent share no band about once in 4,000 pairs, at 80 percent once
+in 300,000.
 """
 
 from __future__ import annotations
@@ -25,17 +28,19 @@ from collections.abc import Iterator
 import numpy as np
 import pandas as pd
 import pyarrow as pa
-from pyspark.sql import DataFrame, SparkSession, functions as F
+from pyspark.sql import Column, DataFrame, SparkSession, functions as F
 
 from marketnest.llm.components import connected_components
 from marketnest.llm.texts import documents, mix, slices, stored, word_hashes
 
 SHINGLE_WORDS = 5
 MIN_PERCENT = 75
-BUCKET_BITS = 7
+BUCKET_BITS = 8
 REGISTERS = 1 << BUCKET_BITS
 MANTISSA_BITS = 10
-BAND_REGISTERS = 4
+BAND_REGISTERS = 6
+# Bits in which the sketches of similar documents may differ: 4.5 standard errors above the mean.
+SKETCH_DISTANCE = 56
 # Members of a group that one task compares with the group's first document.
 GROUP_CHUNK = 256
 
@@ -90,30 +95,43 @@ def estimated_similarity(a: np.ndarray, b: np.ndarray, size_a: np.ndarray, size_
 
 
 def signatures(docs: DataFrame) -> DataFrame:
-    """doc_id, n_shingles, set_digest (equal for equal sets, null for empty ones) and registers."""
+    """doc_id, n_shingles, set_digest (equal for equal sets, null for empty ones), registers and sketch.
+
+    The sketch is the lowest bit of each register, as four integers.
+    """
     def sign(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            rows = [(len(s), hashlib.blake2b(s.tobytes(), digest_size=16).digest() if len(s) else None,
-                     registers(s).tobytes()) for s in shingle_sets(batch.column("text"))]
-            sizes, digests, marks = zip(*rows) if rows else ((), (), ())
+            sets = [(len(s), hashlib.blake2b(s.tobytes(), digest_size=16).digest() if len(s) else None, registers(s))
+                    for s in shingle_sets(batch.column("text"))]
+            rows = [(n, digest, marks.tobytes(), np.packbits(marks.astype(np.uint8) & 1).view(np.int64).tolist()) for n, digest, marks in sets]
+            sizes, digests, marks, sketches = zip(*rows) if rows else ((), (), (), ())
             yield pa.RecordBatch.from_arrays(
                 [batch.column("doc_id"), pa.array(sizes, pa.int64()), pa.array(digests, pa.binary()),
-                 pa.array(marks, pa.binary())], ["doc_id", "n_shingles", "set_digest", "registers"])
+                 pa.array(marks, pa.binary()), pa.array(sketches, pa.list_(pa.int64()))],
+                ["doc_id", "n_shingles", "set_digest", "registers", "sketch"])
 
     return docs.select(F.col("doc_id").cast("long"), F.col("text").cast("string")).mapInArrow(
-        sign, "doc_id long, n_shingles long, set_digest binary, registers binary")
+        sign, "doc_id long, n_shingles long, set_digest binary, registers binary, sketch array<long>")
 
 
 def _bands(classes: DataFrame) -> DataFrame:
     width = 2 * BAND_REGISTERS
     cut = F.transform(F.sequence(F.lit(0), F.lit(REGISTERS // BAND_REGISTERS - 1)),
                       lambda i: F.struct(i.alias("band"), F.substring("registers", i * width + 1, F.lit(width)).alias("marks")))
-    return (classes.select("doc_id", F.explode(cut).alias("b")).select("doc_id", "b.band", "b.marks")
+    return (classes.select("doc_id", "n_shingles", "sketch", F.explode(cut).alias("b"))
+            .select("doc_id", "n_shingles", *(F.col("sketch")[k].alias(f"s{k}") for k in range(REGISTERS // 64)), "b.band", "b.marks")
             .where(F.col("marks") != F.lit(bytearray(width))))
 
 
+def _room(x: str, y: str) -> Column:
+    """Whether sizes and sketches of two joined band rows leave room for the similarity."""
+    sizes = F.col(f"{x}.n_shingles"), F.col(f"{y}.n_shingles")
+    distance = sum((F.bit_count(F.col(f"{x}.s{k}").bitwiseXOR(F.col(f"{y}.s{k}"))) for k in range(REGISTERS // 64)), F.lit(0))
+    return (100 * F.least(*sizes) >= MIN_PERCENT * F.greatest(*sizes)) & (distance <= SKETCH_DISTANCE)
+
+
 def _likely(pairs: DataFrame, classes: DataFrame) -> DataFrame:
-    """Keep the pairs (a, b) whose sizes and registers allow the similarity."""
+    """Keep the pairs (a, b) whose registers allow the similarity."""
     side = lambda x: classes.select(F.col("doc_id").alias(x), F.col("n_shingles").alias(f"n_{x}"), F.col("registers").alias(f"r_{x}"))
 
     @F.pandas_udf("boolean")
@@ -122,9 +140,7 @@ def _likely(pairs: DataFrame, classes: DataFrame) -> DataFrame:
         estimate, error = estimated_similarity(rows(r_a), rows(r_b), n_a.to_numpy(float), n_b.to_numpy(float))
         return pd.Series(estimate >= MIN_PERCENT / 100 - 5 * error)
 
-    sized = (pairs.join(side("a"), "a").join(side("b"), "b")
-             .where(100 * F.least("n_a", "n_b") >= MIN_PERCENT * F.greatest("n_a", "n_b")))
-    return sized.where(allowed("n_a", "n_b", "r_a", "r_b")).select("a", "b")
+    return pairs.join(side("a"), "a").join(side("b"), "b").where(allowed("n_a", "n_b", "r_a", "r_b")).select("a", "b")
 
 
 def confirmed(pairs: DataFrame, docs: DataFrame) -> DataFrame:
@@ -158,6 +174,16 @@ def confirmed(pairs: DataFrame, docs: DataFrame) -> DataFrame:
             .mapInArrow(compare, "a long, b long").distinct())
 
 
+def _apart(bands: DataFrame, links: DataFrame) -> DataFrame:
+    """Rows of the bands that still hold several components, with component and main, the band's largest."""
+    known = connected_components(links).select(F.col("node").alias("doc_id"), "component")
+    rows = bands.join(known, "doc_id", "left").withColumn("component", F.coalesce("component", "doc_id"))
+    parts = rows.groupBy("band", "marks", "component").agg(F.count("*").alias("n"))
+    largest = (parts.groupBy("band", "marks").agg(F.max(F.struct("n", "component")).alias("top"), F.count("*").alias("parts"))
+               .where("parts > 1").select("band", "marks", F.col("top.component").alias("main")))
+    return stored(rows.join(largest, ["band", "marks"]), "apart")
+
+
 def near_duplicates(docs: DataFrame) -> DataFrame:
     """One row per doc_id: n_shingles, component_id (smallest linked doc_id) and kept.
 
@@ -173,23 +199,25 @@ def near_duplicates(docs: DataFrame) -> DataFrame:
     classes = stored(signed.join(first.where("a = b").select(F.col("a").alias("doc_id")), "doc_id", "left_semi"), "sets")
     bands = stored(_bands(classes), "bands")
 
-    lowest = bands.groupBy("band", "marks").agg(F.min("doc_id").alias("b"), F.count("*").alias("n")).where("n > 1").drop("n")
-    pairs = (bands.join(lowest, ["band", "marks"]).where("doc_id > b").select(F.col("doc_id").alias("a"), "b").distinct())
+    same = lambda x, y: (F.col(f"{x}.band") == F.col(f"{y}.band")) & (F.col(f"{x}.marks") == F.col(f"{y}.marks"))
+    sketched = F.struct("doc_id", "n_shingles", *(f"s{k}" for k in range(REGISTERS // 64)))
+    lowest = (bands.groupBy("band", "marks").agg(F.min(sketched).alias("low"), F.count("*").alias("n")).where("n > 1")
+              .select("band", "marks", "low.*"))
+    pairs = (bands.alias("x").join(lowest.alias("y"), same("x", "y") & (F.col("x.doc_id") > F.col("y.doc_id")) & _room("x", "y"))
+             .select(F.col("x.doc_id").alias("a"), F.col("y.doc_id").alias("b")).distinct())
     links = stored(confirmed(stored(_likely(pairs, classes), "pairs"), docs), "links")
 
-    # What is still apart inside a band: everything outside its largest component, against the rest.
-    known = connected_components(links)
-    apart = (bands.join(lowest, ["band", "marks"], "left_semi")
-             .join(known.select(F.col("node").alias("doc_id"), "component"), "doc_id", "left")
-             .withColumn("component", F.coalesce("component", "doc_id")))
-    parts = apart.groupBy("band", "marks", "component").agg(F.count("*").alias("n"))
-    largest = (parts.groupBy("band", "marks").agg(F.max(F.struct("n", "component")).alias("top"), F.count("*").alias("parts"))
-               .where("parts > 1").select("band", "marks", F.col("top.component").alias("main")))
-    apart = stored(apart.join(largest, ["band", "marks"]), "apart")
-    small, other = apart.where("component <> main").alias("s"), apart.alias("o")
-    crossed = small.join(other, (F.col("s.band") == F.col("o.band")) & (F.col("s.marks") == F.col("o.marks"))
-                         & (F.col("s.component") != F.col("o.component"))
-                         & ((F.col("o.component") == F.col("o.main")) | (F.col("s.doc_id") > F.col("o.doc_id"))))
+    apart = _apart(bands.join(lowest.select("band", "marks"), ["band", "marks"], "left_semi"), links)
+    guide = (apart.where("component = main").groupBy("band", "marks")
+             .agg(F.min_by(sketched, F.xxhash64("doc_id", "band")).alias("low")).select("band", "marks", "low.*"))
+    pairs = (apart.where("component <> main").alias("x").join(guide.alias("y"), same("x", "y") & _room("x", "y"))
+             .select(F.col("x.doc_id").alias("a"), F.col("y.doc_id").alias("b")).distinct())
+    links = stored(links.union(confirmed(stored(_likely(pairs, classes), "pairs"), docs)), "links")
+
+    apart = _apart(apart.drop("component", "main"), links)
+    crossed = apart.where("component <> main").alias("s").join(
+        apart.alias("o"), same("s", "o") & (F.col("s.component") != F.col("o.component")) & _room("s", "o")
+        & ((F.col("o.component") == F.col("o.main")) | (F.col("s.doc_id") > F.col("o.doc_id"))))
     pairs = crossed.select(F.greatest("s.doc_id", "o.doc_id").alias("a"), F.least("s.doc_id", "o.doc_id").alias("b")).distinct()
     more = confirmed(stored(_likely(pairs, classes), "pairs"), docs)
 
