@@ -10,6 +10,8 @@ Event payloads are free-form JSON text. Rules used throughout:
 
 from __future__ import annotations
 
+import re
+
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
@@ -29,9 +31,32 @@ def _col(c: Column | str) -> Column:
     return F.col(c) if isinstance(c, str) else c
 
 
+_STRICT = {"allowSingleQuotes": "false", "allowNonNumericNumbers": "false"}
+_NUMBER = r"-?(?:0|[1-9][0-9]*)(?:\.[0-9]+)?(?:[eE][+-]?[0-9]+)?"
+
+
+def _objects(json_text: Column) -> Column:
+    """The text read as the inside of a JSON array: one map for one object, NULL or more for anything else."""
+    return F.from_json(F.concat(F.lit("["), json_text, F.lit("]")), "array<map<string,string>>", _STRICT)
+
+
+def _values(json_text: Column | str, key: str) -> Column:
+    """Every top-level value of ``key`` in order; NULL when the text is not one JSON object.
+
+    A number is put in quotes before parsing, which keeps its literal text.
+    """
+    number = rf'("{re.escape(key)}"\s*:\s*)({_NUMBER})(?=\s*[,}}])'
+    one = _objects(F.regexp_replace(_col(json_text), number, '$1"$2"'))
+    found = F.transform(one, lambda fields: F.filter(F.map_entries(fields), lambda field: field["key"] == F.lit(key)))
+    return F.aggregate(found, F.struct(F.lit(0).alias("n"), F.lit(None).cast("array<struct<key:string,value:string>>").alias("found")),
+                       lambda seen, own: F.struct((seen["n"] + 1).alias("n"), F.when(seen["n"] == 0, own).alias("found")),
+                       lambda seen: seen["found"])
+
+
 def is_json_object(json_text: Column | str) -> Column:
-    """True when the text parses as a JSON object, else false (never NULL)."""
-    return F.json_object_keys(_col(json_text)).isNotNull()
+    """True when the text parses as one JSON object and nothing else, else false (never NULL)."""
+    one = _objects(_col(json_text))
+    return F.coalesce((F.size(one) == 1) & F.get(one, F.lit(0)).isNotNull(), F.lit(False))
 
 
 def has_top_level_key(json_text: Column | str, key: str) -> Column:
@@ -39,12 +64,12 @@ def has_top_level_key(json_text: Column | str, key: str) -> Column:
 
     A key whose value is JSON null still counts. Never NULL.
     """
-    return F.coalesce(F.array_contains(F.json_object_keys(_col(json_text)), F.lit(key)), F.lit(False))
+    return F.coalesce(F.size(_values(json_text, key)) > 0, F.lit(False))
 
 
 def json_text_field(json_text: Column | str, key: str) -> Column:
     """The last top-level occurrence of ``key`` as text (see the module rules)."""
-    return F.from_json(_col(json_text), f"`{key}` STRING")[key]
+    return F.get(F.reverse(_values(json_text, key)), F.lit(0))["value"]
 
 
 def integer_from_text(text: Column | str) -> Column:
@@ -52,9 +77,7 @@ def integer_from_text(text: Column | str) -> Column:
 
     Anything else, including overflow, gives NULL; nothing fails.
     """
-    text = _col(text)
-    digits = F.regexp_extract(text, _INTEGER_TEXT, 1)
-    return F.when(text.rlike(_INTEGER_TEXT), digits.try_cast("bigint"))
+    return F.regexp_extract(_col(text), _INTEGER_TEXT, 1).try_cast("bigint")
 
 
 def json_integer_field(json_text: Column | str, key: str) -> Column:
@@ -66,6 +89,11 @@ def json_integer_field(json_text: Column | str, key: str) -> Column:
     return integer_from_text(json_text_field(json_text, key))
 
 
+def once(value: Column) -> Column:
+    """The same value, worked out once for each row even when a later filter uses it too."""
+    return F.explode(F.array(value))
+
+
 def row_to_payload(*cols: Column | str) -> Column:
     """One JSON object per row: nulls kept as JSON null, timestamps with microseconds."""
     fields = [_col(c) for c in cols] if cols else [F.col("*")]

@@ -153,7 +153,9 @@ def offset_timestamp_text(ts: Column | str, offset: str = "-05:00") -> Column:
     shift = sign * (int(hours) * 60 + int(minutes))
     local = F.col(ts) if isinstance(ts, str) else ts
     shifted = F.timestamp_add("MINUTE", F.lit(shift), local.cast("timestamp_ntz"))
-    return F.concat(F.date_format(shifted, "yyyy-MM-dd'T'HH:mm:ss.SSS"), F.lit(offset))
+    text = shifted.cast("string")  # not date_format, which goes through the session's time zone
+    return F.concat(F.translate(F.substring(text, 1, 19), " ", "T"), F.lit("."),
+                    F.rpad(F.substring(text, 21, 3), 3, "0"), F.lit(offset))
 
 
 def epoch_seconds(utc_text: str) -> Column:
@@ -161,7 +163,3 @@ def epoch_seconds(utc_text: str) -> Column:
     moment = dt.datetime.fromisoformat(utc_text).replace(tzinfo=dt.timezone.utc)
     return F.lit(int(moment.timestamp())).cast("bigint")
 
-
-def latest_of(arr: Column | str) -> Column:
-    """The last element of an ordered child array (the latest employment or education)."""
-    return last_element(arr)

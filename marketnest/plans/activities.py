@@ -19,6 +19,7 @@ from marketnest.functions.json_fields import (
     is_json_object,
     json_integer_field,
     json_text_field,
+    once,
     row_to_payload,
 )
 from marketnest.operators.filters import in_list_filter, json_key_filter, trailing_days_filter
@@ -71,7 +72,7 @@ def recently_viewed_jobs(activities: DataFrame, as_of: dt.date, days: int = sett
     """
     views = in_list_filter(trailing_days_filter(activities, "created_at", as_of, days), "type", view_types)
     return (
-        views.select(json_integer_field("data", JOB_KEY).alias("job_id"))
+        views.select(once(json_integer_field("data", JOB_KEY)).alias("job_id"))
         .where(F.col("job_id").isNotNull())
         .distinct()
     )
@@ -139,7 +140,7 @@ def job_view_reach_estimate(activities: DataFrame, as_of: dt.date, days: int = s
     """
     views = trailing_days_filter(activities, "created_at", as_of, days).where(F.col("type") == F.lit("CandidateViewed"))
     keyed = views.select(
-        json_integer_field("data", JOB_KEY).alias("job_id"),
+        once(json_integer_field("data", JOB_KEY)).alias("job_id"),
         integer_from_text("target_id").alias("candidate_id"),
     ).where(F.col("job_id").isNotNull() & F.col("candidate_id").isNotNull())
     if method == "sketch":
@@ -252,7 +253,7 @@ def published_concept_readback_job(spark: SparkSession, source_dir: str) -> Data
 
 
 def snapshot_overwrite_job(spark: SparkSession, source_dir: str) -> DataFrame:
-    """Publish the activities concept twice to one folder, first as of 15 days earlier;
+    """Publish the activities concept twice to one folder, first as of 17 days earlier;
     only the second run's rows remain."""
     as_of = settings.as_of_date(spark)
     activities = read_table(spark, source_dir, "activities")

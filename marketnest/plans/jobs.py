@@ -147,7 +147,7 @@ def concept_jobs(src: JobSources, as_of: dt.date, days: int = settings.JOB_LOOKB
         user_doc = employer_documents(src.users, src.places, src.locales).schema
         doc = doc.withColumn("employer", typed_null_array(T.StructType([T.StructField(f.name, f.dataType) for f in user_doc.fields])))
 
-    vocabulary = src.normalized_skills if src.normalized_skills is not None else src.skills.limit(0).select("name")
+    vocabulary = src.normalized_skills if src.normalized_skills is not None else src.skills.sparkSession.createDataFrame([], schemas.NORMALIZED_SKILLS)
     normalized = normalize_skills(src.skills, vocabulary)
     for alias, links in (("required_skills", src.jobs_skills), ("optional_skills", src.jobs_optional_skills)):
         if links is not None:

@@ -4,15 +4,12 @@ from __future__ import annotations
 
 import math
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from marketnest.session import shared_work_root
 from marketnest.sources.tables import SourceTables
 
-# Rounds of pointer jumping between lineage cuts.
-_ROUNDS_PER_CHECKPOINT = 4
-
 
 def resolve_fallback_chains(markets: DataFrame, key: str = "id", parent: str = "fallback_market_id") -> DataFrame:
     """For every market, the last market of its fallback chain and the number of steps.
@@ -24,7 +21,7 @@ def resolve_fallback_chains(markets: DataFrame, key: str = "id", parent: str = "
     Resolved by pointer jumping: every round replaces each market's pointer with its
     pointer's pointer and adds up the steps, so ``ceil(log2(n)) + 1`` rounds of one
     equi-join each resolve chains of any length, with no per-row loop and no driver-side
-    walk. Lineage is cut with a checkpoint every few rounds.
+    walk. Each round is saved to the shared work folder, so it is one join whatever came before.
     """
     spark = markets.sparkSession
     edges = markets.select(F.col(key).alias("market_id"), F.col(parent).alias("__parent"))
@@ -38,17 +35,13 @@ def resolve_fallback_chains(markets: DataFrame, key: str = "id", parent: str = "
         F.coalesce(F.col("next"), F.col("market_id")).alias("ptr"),
         F.when(F.col("next").isNotNull(), F.lit(1)).otherwise(F.lit(0)).cast("bigint").alias("hops"),
     )
-    n = markets.count()
-    rounds = int(math.ceil(math.log2(max(n, 1) + 1))) + 1
-    if rounds > _ROUNDS_PER_CHECKPOINT:
-        shared_work_root(spark)
-    for r in range(rounds):
+    shared_work_root(spark)
+    for _ in range(math.ceil(math.log2(markets.count() + 2)) + 1):
+        state = state.checkpoint()
         other = state.select(F.col("market_id").alias("__m"), F.col("ptr").alias("__ptr"), F.col("hops").alias("__hops"))
         state = state.join(other, state["ptr"] == other["__m"], "left").select(
             "market_id", F.coalesce(F.col("__ptr"), F.col("ptr")).alias("ptr"),
             (F.col("hops") + F.coalesce(F.col("__hops"), F.lit(0))).alias("hops"))
-        if (r + 1) % _ROUNDS_PER_CHECKPOINT == 0 and r + 1 < rounds:
-            state = state.checkpoint()
     resolved = state.join(roots, state["ptr"] == roots["__root"], "left")
     return resolved.select(
         "market_id",
@@ -57,35 +50,34 @@ def resolve_fallback_chains(markets: DataFrame, key: str = "id", parent: str = "
     )
 
 
-def membership_features(memberships: DataFrame, users: DataFrame, profiles: DataFrame) -> DataFrame:
-    """Numeric approval features per auction membership.
-
-    From the candidate: approved, account age at the membership's creation; from the
-    profile: years of experience, remote preference, relocation, resume on file; from the
-    membership: preferred, uncurated, stored offers count; from the candidate's history:
-    the number of the candidate's other memberships and other approvals.
+def membership_features(memberships: DataFrame, users: DataFrame, profiles: DataFrame, offers: DataFrame) -> DataFrame:
+    """Numeric approval features per auction membership, as known when it was created.
 
-    History is an aggregate per candidate joined back (minus the membership itself), not a
-    window over the candidate's rows, so a candidate with very many memberships is counted
-    with map-side partial sums instead of being sorted in one task.
+    From the candidate: account age; from the profile: years of experience, remote preference,
+    relocation, resume on file; from the membership: preferred, uncurated; from the candidate's
+    history before that moment: memberships, approvals (by response time) and offers.
     """
     from marketnest.functions.ranges import years_from_range
 
-    approved_flag = (F.col("status") == "approved").cast("double")
-    history = memberships.where(F.col("candidate_id").isNotNull()).groupBy(
-        F.col("candidate_id").alias("__hist_candidate")).agg(
-        F.count(F.lit(1)).cast("double").alias("__hist_n"), F.sum(approved_flag).alias("__hist_approved"))
-    u = users.select(F.col("id").alias("__user"), F.col("approved").alias("user_approved"),
-                     F.col("created_at").alias("user_created_at"), "profile_id")
+    def moments(rows: DataFrame, time: str, kind: str) -> DataFrame:
+        return rows.select("candidate_id", F.unix_micros(F.col(time).cast("timestamp")).alias("at"),
+                           F.lit(kind).alias("kind"), (F.col("id") if kind == "membership" else F.lit(None).cast("long")).alias("id"))
+
+    approved = memberships.where("status = 'approved' AND responded_at IS NOT NULL")
+    events = (moments(memberships, "created_at", "membership").union(moments(approved, "responded_at", "approval"))
+              .union(moments(offers, "created_at", "offer")).where("candidate_id IS NOT NULL AND at IS NOT NULL"))
+    before = Window.partitionBy("candidate_id").orderBy("at").rangeBetween(Window.unboundedPreceding, -1)
+    history = events.select("id", "kind", *(
+        F.coalesce(F.sum((F.col("kind") == kind).cast("double")).over(before), F.lit(0.0)).alias(f"__{kind}s")
+        for kind in ("membership", "approval", "offer"))).where("kind = 'membership'").drop("kind").withColumnRenamed("id", "__own")
+    u = users.select(F.col("id").alias("__user"), F.col("created_at").alias("user_created_at"), "profile_id")
     p = profiles.select(F.col("id").alias("__profile"), "primary_role_experience", "remote", "would_relocate",
                         "resume_file_name")
     m = memberships.join(u, memberships["candidate_id"] == u["__user"], "left")
     m = m.join(p, m["profile_id"] == p["__profile"], "left")
-    m = m.join(history, m["candidate_id"] == history["__hist_candidate"], "left")
-    own_approved = F.coalesce(approved_flag, F.lit(0.0))
+    m = m.join(history, m["id"] == history["__own"], "left")
     return m.select(
         "id", "candidate_id", "status", "ml_confidence_score",
-        F.coalesce(F.col("user_approved").cast("double"), F.lit(0.0)).alias("f_user_approved"),
         F.coalesce(F.datediff(F.col("created_at"), F.col("user_created_at")).cast("double"), F.lit(0.0)).alias("f_account_days"),
         F.coalesce(years_from_range(F.col("primary_role_experience")).cast("double"), F.lit(0.0)).alias("f_years"),
         F.coalesce(F.col("remote").isin("yes", "only").cast("double"), F.lit(0.0)).alias("f_remote"),
@@ -94,14 +86,14 @@ def membership_features(memberships: DataFrame, users: DataFrame, profiles: Data
         F.col("__profile").isNotNull().cast("double").alias("f_has_profile"),
         F.coalesce(F.col("preferred").cast("double"), F.lit(0.0)).alias("f_preferred"),
         F.coalesce(F.col("uncurated").cast("double"), F.lit(0.0)).alias("f_uncurated"),
-        F.coalesce(F.col("offers_count").cast("double"), F.lit(0.0)).alias("f_offers"),
-        F.coalesce(F.col("__hist_n") - 1.0, F.lit(0.0)).alias("f_other_memberships"),
-        F.coalesce(F.col("__hist_approved") - own_approved, F.lit(0.0)).alias("f_other_approvals"),
+        F.coalesce("__memberships", F.lit(0.0)).alias("f_earlier_memberships"),
+        F.coalesce("__approvals", F.lit(0.0)).alias("f_earlier_approvals"),
+        F.coalesce("__offers", F.lit(0.0)).alias("f_earlier_offers"),
     )
 
 
-FEATURES = ["f_user_approved", "f_account_days", "f_years", "f_remote", "f_relocate", "f_resume", "f_has_profile",
-            "f_preferred", "f_uncurated", "f_offers", "f_other_memberships", "f_other_approvals"]
+FEATURES = ["f_account_days", "f_years", "f_remote", "f_relocate", "f_resume", "f_has_profile", "f_preferred",
+            "f_uncurated", "f_earlier_memberships", "f_earlier_approvals", "f_earlier_offers"]
 DECIDED = ("approved", "rejected")
 
 
@@ -134,13 +126,13 @@ def score_memberships(model, features: DataFrame) -> DataFrame:
     )
 
 
-def membership_curation_score(memberships: DataFrame, users: DataFrame, profiles: DataFrame) -> DataFrame:
+def membership_curation_score(memberships: DataFrame, users: DataFrame, profiles: DataFrame, offers: DataFrame) -> DataFrame:
     """Fit the curation model on decided memberships and score every membership.
 
     The fit persists its own training rows for its iterations and releases them after, so
     nothing stays cached in the session once the scores are returned.
     """
-    features = membership_features(memberships, users, profiles)
+    features = membership_features(memberships, users, profiles, offers)
     return score_memberships(train_curation_model(features), features)
 
 
@@ -152,4 +144,4 @@ def market_fallback_resolution_job(spark: SparkSession, source_dir: str) -> Data
 def membership_curation_score_job(spark: SparkSession, source_dir: str) -> DataFrame:
     """An approval score for every auction membership."""
     t = SourceTables(spark, source_dir)
-    return membership_curation_score(t.auction_memberships, t.users, t.candidate_profiles)
+    return membership_curation_score(t.auction_memberships, t.users, t.candidate_profiles, t.offers)

@@ -2,8 +2,8 @@
 
 Every published table of one run is computed against one ``as_of`` date. Jobs read it
 from the session setting ``marketnest.asOf`` (``YYYY-MM-DD``); when the session does not
-name one they use ``SNAPSHOT_DATE``, the cut-off date of the source export the jobs are
-pinned to, so that reruns reproduce the same snapshot.
+name one they use the current date (UTC), or the date given to ``pin_run_date`` for the whole
+process, so that reruns can reproduce a snapshot.
 """
 
 from __future__ import annotations
@@ -15,10 +15,18 @@ from pyspark.sql import SparkSession
 AS_OF_CONF = "marketnest.asOf"
 INDEX_RUN_TIME_CONF = "marketnest.indexRunTime"
 
-# Date of the source export (UTC); the default run date of every job.
-SNAPSHOT_DATE = "2027-01-01"
-# Moment the nightly search-index build runs, in UTC.
-INDEX_RUN_TIME = "2027-01-01 06:00:00"
+# Time of day (UTC) at which the nightly search-index build runs.
+INDEX_RUN_HOUR = "06:00:00"
+
+_pinned: dict[str, str] = {}
+
+
+def pin_run_date(date: str | None) -> None:
+    """Use ``date`` (``YYYY-MM-DD``) wherever a session names no run date; ``None`` goes back to today."""
+    _pinned.clear()
+    if date:
+        _pinned["date"] = date
+
 
 # Look-back periods in days: activities concept, job concept.
 ACTIVITY_LOOKBACK_DAYS = 30
@@ -40,9 +48,9 @@ DENIED_JOB_COMPANIES = (258, 257, 7480, 11342)
 
 
 def as_of_date(spark: SparkSession, as_of: str | dt.date | None = None) -> dt.date:
-    """Resolve the run date: an explicit value, else the session setting, else the snapshot date."""
+    """Resolve the run date: an explicit value, else the session setting, else the pinned date or today."""
     if as_of is None:
-        as_of = spark.conf.get(AS_OF_CONF, None) or SNAPSHOT_DATE
+        as_of = spark.conf.get(AS_OF_CONF, None) or _pinned.get("date") or dt.datetime.now(dt.timezone.utc).date()
     if isinstance(as_of, dt.datetime):
         return as_of.date()
     if isinstance(as_of, dt.date):
@@ -52,4 +60,4 @@ def as_of_date(spark: SparkSession, as_of: str | dt.date | None = None) -> dt.da
 
 def index_run_time(spark: SparkSession, run_time: str | None = None) -> str:
     """Resolve the search-index run time (UTC, ``YYYY-MM-DD HH:MM:SS``)."""
-    return run_time or spark.conf.get(INDEX_RUN_TIME_CONF, None) or INDEX_RUN_TIME
+    return run_time or spark.conf.get(INDEX_RUN_TIME_CONF, None) or f"{as_of_date(spark)} {INDEX_RUN_HOUR}"

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import uuid
 from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, SparkSession
@@ -15,19 +16,37 @@ def snapshot_path(root: str, concept: str) -> str:
 def write_snapshot(df: DataFrame, root: str, concept: str, partition_columns: Sequence[str] = ()) -> str:
     """Replace ``<root>/<concept>`` with the rows of ``df``.
 
+    The rows are written beside it first and take its place only when all are there, so a
+    failed run leaves the earlier snapshot as it was. That snapshot is moved to
+    ``<root>/_replaced`` and stays there until the storage's own retention removes it.
+
     ``partition_columns`` lays the snapshot out in folders by those columns (e.g. an event
     date), so readers filtering on them skip whole folders. Spark's output committer
     publishes only the files of committed tasks, so a retried task or a lost executor
     never leaves partial or duplicate files behind.
     """
-    path = snapshot_path(root, concept)
-    writer = df.write.mode("overwrite")
+    path, run = snapshot_path(root, concept), uuid.uuid4().hex
+    staged = f"{root.rstrip('/')}/_staged/{concept}-{run}"
+    writer = df.write
     if partition_columns:
         writer = writer.partitionBy(*partition_columns)
-    writer.parquet(path)
+    writer.parquet(staged)
+    _move(df.sparkSession, path, f"{root.rstrip('/')}/_replaced/{concept}-{run}")
+    _move(df.sparkSession, staged, path)
     return path
 
 
+def _move(spark: SparkSession, source: str, target: str) -> None:
+    """Rename a folder if it exists."""
+    files = spark.sparkContext._jvm.org.apache.hadoop.fs
+    source, target = files.Path(source), files.Path(target)
+    system = source.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
+    if system.exists(source):
+        system.mkdirs(target.getParent())
+        if not system.rename(source, target):
+            raise OSError(f"could not move {source} to {target}")
+
+
 def read_snapshot(spark: SparkSession, root: str, concept: str, columns: Sequence[str] | None = None) -> DataFrame:
     """Read a published concept; selecting columns prunes the scan, nested fields included."""
     df = spark.read.parquet(snapshot_path(root, concept))

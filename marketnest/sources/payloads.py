@@ -12,14 +12,15 @@ def parse_known(payloads: DataFrame, schema: T.StructType | str, column: str = "
     return payloads.select(F.from_json(F.col(column), schema).alias("__doc")).select("__doc.*")
 
 
-def parse_inferred(payloads: DataFrame, staging_dir: str, column: str = "payload", sampling_ratio: float = 1.0) -> DataFrame:
+def parse_inferred(payloads: DataFrame, staging_dir: str, column: str = "payload") -> DataFrame:
     """Parse with a schema merged over the rows: mixed scalar types widen to string and
     fields that are always NULL become strings.
 
     The payload text is staged as JSON-lines files under ``staging_dir`` (a folder on
     storage every executor can reach), then read with Spark's JSON source, whose schema
-    inference is a distributed pass over the staged files. ``sampling_ratio`` below 1.0
-    infers from a sample of the rows, for very large inputs.
+    inference is a distributed pass over all staged rows. Every payload gives one row: line
+    breaks between its fields are staged as spaces, and a NULL or blank payload is a row of NULLs.
     """
-    payloads.select(F.col(column).cast("string")).write.mode("overwrite").text(staging_dir)
-    return payloads.sparkSession.read.option("samplingRatio", sampling_ratio).json(staging_dir)
+    line = F.regexp_replace(F.col(column).cast("string"), r"[\r\n]+", " ")
+    payloads.select(F.when(line.rlike(r"\S"), line).otherwise("{}").alias(column)).write.text(staging_dir)
+    return payloads.sparkSession.read.json(staging_dir)

@@ -7,11 +7,22 @@ other table is read as it is.
 
 from __future__ import annotations
 
+from collections.abc import Callable
+
 from pyspark.errors import AnalysisException
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, functions as F
 
 from marketnest.sources.schemas import SOURCE_SCHEMAS
 
+# Tables that hold the rows of several source tables, told apart by their ``source`` column.
+SHARED_TABLES = {
+    "terms": ("locales", "normalized_skills"),
+    "job_links": ("jobs_skills", "jobs_optional_skills", "employer_jobs"),
+    "candidate_records": (
+        "educations", "matching_answers", "candidate_questions", "question_responses", "company_favorites", "shortlistings",
+        "candidate_hidden_companies", "employer_hides", "candidate_role_selections", "place_selections"),
+}
+
 DEFAULT_LAYOUT = "{root}/{table}.parquet"
 
 
@@ -39,6 +50,12 @@ def read_optional_table(spark: SparkSession, root: str, table: str, layout: str
         raise
 
 
+def is_folder(spark: SparkSession, path: str) -> bool:
+    """Whether a path names a folder, on whatever file system it lies."""
+    place = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(path)
+    return place.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).getFileStatus(place).isDirectory()
+
+
 def listed_tables(spark: SparkSession, root: str, layout: str = DEFAULT_LAYOUT) -> set[str] | None:
     """Names of the tables present under ``root``, from one listing of the folder on its
     Hadoop file system (local, HDFS, object stores alike); ``None`` if it cannot be listed."""
@@ -55,12 +72,22 @@ def listed_tables(spark: SparkSession, root: str, layout: str = DEFAULT_LAYOUT)
     return {n[: len(n) - len(suffix)] if suffix else n for n in names if n.endswith(suffix)}
 
 
+def from_shared_table(rows: DataFrame, table: str) -> DataFrame:
+    """One source table out of a shared one, in its declared columns; those not there are NULL."""
+    fields = SOURCE_SCHEMAS[table].fields
+    return rows.where(F.col("source") == table).select(*(
+        (F.col(f.name) if f.name in rows.columns else F.lit(None)).cast(f.dataType).alias(f.name) for f in fields))
+
+
 class SourceTables:
     """Access to the tables of one export. Each table is scanned once per ``SourceTables``
     and the same DataFrame is handed to every job that uses it."""
 
-    def __init__(self, spark: SparkSession, root: str, layout: str = DEFAULT_LAYOUT):
+    def __init__(self, spark: SparkSession, root: str, layout: str = DEFAULT_LAYOUT,
+                 read: Callable[[str], DataFrame] | None = None):
+        """``read`` gives a table by name from elsewhere, such as a relational store."""
         self.spark = spark
+        self._read = read or (lambda table: read_table(spark, root, table, layout))
         self.root = root
         self.layout = layout
         self._frames: dict[str, DataFrame] = {}
@@ -74,11 +101,20 @@ class SourceTables:
 
     def table(self, name: str) -> DataFrame:
         if name not in self._frames:
-            self._frames[name] = read_table(self.spark, self.root, name, self.layout)
+            self._frames[name] = self._read(name)
         return self._frames[name]
 
     def optional(self, name: str) -> DataFrame | None:
-        """The table, or ``None`` when this export does not carry it."""
+        """The table, from its own files or a shared table; ``None`` when this export lacks it."""
+        if name in self._frames:
+            return self._frames[name]
+        own = self._own(name)
+        shared = next((table for table, names in SHARED_TABLES.items() if name in names), None)
+        if own is None and shared and (rows := self._own(shared)) is not None:
+            own = self._frames[name] = from_shared_table(rows, name)
+        return own
+
+    def _own(self, name: str) -> DataFrame | None:
         if not self._listed:
             self._present = listed_tables(self.spark, self.root, self.layout)
             self._listed = True

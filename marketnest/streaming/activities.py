@@ -24,7 +24,7 @@ from marketnest.functions.json_fields import json_integer_field, json_text_field
 from marketnest.operators.filters import in_list_filter, json_key_filter, trailing_days_filter
 from marketnest.session import new_run_folder
 from marketnest.sources.schemas import ACTIVITIES
-from marketnest.sources.tables import table_path
+from marketnest.sources.tables import is_folder, table_path
 
 
 def activity_stream(spark: SparkSession, landing: str, max_files_per_trigger: int | None = None,
@@ -70,16 +70,22 @@ def _run_to_completion(stream: DataFrame, spark: SparkSession, purpose: str) ->
     return spark.read.schema(stream.schema).parquet(f"{base}/output")
 
 
+def export_stream(spark: SparkSession, source_dir: str) -> DataFrame:
+    """The export's activity rows as a stream, be the table a folder of files or one file."""
+    table = table_path(source_dir, "activities")
+    if is_folder(spark, table):
+        return activity_stream(spark, table)
+    return activity_stream(spark, source_dir, file_glob=table.rsplit("/", 1)[-1])
+
+
 def stream_concept_activities_job(spark: SparkSession, source_dir: str) -> DataFrame:
     """Stream the export's activity files through the concept rule until all are
     processed; return the sink's rows."""
-    landing = table_path(source_dir, "activities")
-    events = activity_stream(spark, source_dir, file_glob=landing.rsplit("/", 1)[-1])
+    events = export_stream(spark, source_dir)
     return _run_to_completion(concept_activities_stream(events, settings.as_of_date(spark)), spark, "stream-activities")
 
 
 def stream_recently_viewed_jobs_job(spark: SparkSession, source_dir: str) -> DataFrame:
     """Stream the export's activity files through the viewed-jobs rule; return the sink's rows."""
-    landing = table_path(source_dir, "activities")
-    events = activity_stream(spark, source_dir, file_glob=landing.rsplit("/", 1)[-1])
+    events = export_stream(spark, source_dir)
     return _run_to_completion(viewed_jobs_stream(events, settings.as_of_date(spark)), spark, "stream-viewed-jobs")

@@ -141,6 +141,41 @@ def test_snapshot_rewrite_keeps_only_second_run(spark, tmp_path):
     assert sorted(r.id for r in read_snapshot(spark, root, "c").collect()) == [0, 1]
 
 
+def test_failed_rewrite_keeps_the_earlier_snapshot(spark, tmp_path):
+    from marketnest.sinks.snapshots import read_snapshot, write_snapshot
+    root = str(tmp_path / "catalog")
+    write_snapshot(spark.range(3), root, "c")
+    with pytest.raises(Exception):
+        write_snapshot(spark.range(5).select(F.when(F.col("id") > 3, F.raise_error(F.lit("made to fail"))).otherwise("x").alias("id")), root, "c")
+    assert read_snapshot(spark, root, "c").count() == 3
+
+
+def test_every_payload_gives_one_row(spark, tmp_path):
+    from marketnest.sources.payloads import parse_inferred
+    # Made-up payloads: one over several lines, a null one and a blank one.
+    rows = [('{\n  "a": 7,\n  "b": "x"\n}',), (None,), (" ",)]
+    parsed = parse_inferred(spark.createDataFrame(rows, "payload string"), str(tmp_path / "stage"))
+    assert sorted((r.a or 0, r.b or "") for r in parsed.collect()) == [(0, ""), (0, ""), (7, "x")]
+
+
+def test_only_whole_json_objects_count(spark):
+    from marketnest.functions.json_fields import has_top_level_key, is_json_object, json_text_field
+    # Made-up event data, deliberately broken in places.
+    cases = [('{"job_id": 7} trailing', False, None), ('{"job_id": 7} {"job_id": 8}', False, None), ("{'job_id': 7}", False, None),
+             ('{"job_id": NaN}', False, None), ('{"job_id": 7.50}', True, "7.50"), ('{"job_id": 1E3, "x": 1}', True, "1E3"),
+             ('{"job_id": 1, "job_id": "2"}', True, "2"), ('{"job_id": null}', True, None), ('{"x": {"job_id": 7}}', False, None),
+             ("[1]", False, None), ("", False, None), (None, False, None), ('{"job_id": 1e400}', True, "1e400")]
+    df = spark.createDataFrame([(k, c[0]) for k, c in enumerate(cases)], "k int, data string")
+    got = df.orderBy("k").select("data", has_top_level_key("data", "job_id").alias("has"), json_text_field("data", "job_id").alias("text")).collect()
+    assert [tuple(r) for r in got] == cases
+    assert [r[0] for r in df.where(is_json_object("data")).orderBy("k").select("k").collect()] == [4, 5, 6, 7, 8, 12]
+
+
+def test_viewed_jobs_parse_the_data_once(spark, sf001):
+    plan = A.recently_viewed_jobs_job(spark, sf001)._jdf.queryExecution().optimizedPlan().toString()
+    assert plan.count("from_json") + plan.count("jsontostructs") == 1
+
+
 def test_partitioned_snapshot_prunes_by_event_date(spark, sf001, tmp_path):
     from marketnest.sinks.snapshots import read_snapshot, write_snapshot
     from marketnest.sources.tables import read_table

@@ -29,7 +29,7 @@ def test_fallback_resolution_long_chain_and_cycle(spark):
 def test_curation_score_beats_majority_on_held_out_memberships(spark, sf001):
     t_users = read_table(spark, sf001, "users")
     features = M.membership_features(read_table(spark, sf001, "auction_memberships"), t_users,
-                                     read_table(spark, sf001, "candidate_profiles")).cache()
+                                     read_table(spark, sf001, "candidate_profiles"), read_table(spark, sf001, "offers")).cache()
     decided = features.where(F.col("status").isin("approved", "rejected"))
     split = F.col("id") % 5 != 0
     model = M.train_curation_model(features, training_filter=split)
@@ -61,6 +61,31 @@ def test_stream_jobs_match_batch(spark, sf001):
     assert_same_rows(S.stream_recently_viewed_jobs_job(spark, sf001), sf001, reference_sql("recently_viewed_jobs"))
 
 
+def test_streams_read_a_table_that_is_a_folder_of_files(spark, sf001, tmp_path):
+    root = str(tmp_path)
+    read_table(spark, sf001, "activities").repartition(4).write.parquet(f"{root}/activities.parquet")
+    assert_same_rows(S.stream_concept_activities_job(spark, root), sf001, reference_sql("concept_activities"))
+    assert_same_rows(S.stream_recently_viewed_jobs_job(spark, root), sf001, reference_sql("recently_viewed_jobs"))
+
+
+def test_curation_history_ends_before_the_membership(spark, sf001):
+    # Made-up candidates: one half was approved before and is approved again, the other half never.
+    day = lambda n: dt.datetime(2026, 1, 1) + dt.timedelta(days=n)
+    rows = [(i * 10 + k, i, "approved" if i % 2 else "rejected", day(k * 10), day(k * 10 + 1)) for i in range(1, 61) for k in range(4)]
+    kinds = read_table(spark, sf001, "auction_memberships").schema
+    names = ("id", "candidate_id", "status", "created_at", "responded_at")
+    table = lambda rows: spark.createDataFrame([tuple(dict(zip(names, r)).get(f.name) for f in kinds) for r in rows], kinds)
+    others = [read_table(spark, sf001, t).limit(0) for t in ("users", "candidate_profiles", "offers")]
+    features = M.membership_features(table(rows), *others)
+    own = {r.id: r for r in features.collect()}
+    assert (own[12].f_earlier_memberships, own[12].f_earlier_approvals) == (2, 2) and own[22].f_earlier_approvals == 0
+    model = M.train_curation_model(features, F.col("candidate_id") <= 40)
+    held = M.score_memberships(model, features.where("candidate_id > 40")).collect()
+    assert sum((r.approval_score >= 0.5) == (r.status == "approved") for r in held) / len(held) > 0.8
+    changed = M.membership_features(table([(*r[:2], "rejected", *r[3:]) if r[0] % 10 == 3 else r for r in rows]), *others)
+    assert all(own[r.id][4:] == r[4:] for r in changed.collect())
+
+
 def test_stream_restart_neither_loses_nor_repeats(spark, odd):
     base = tempfile.mkdtemp(prefix="stream-restart-")
     landing, out, ckpt = (os.path.join(base, x) for x in ("landing", "out", "ckpt"))
