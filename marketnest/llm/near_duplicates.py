@@ -11,8 +11,10 @@ documents are linked when the Jaccard similarity of their sets is at least 75 pe
    one bit of each register, leave room for the similarity. Each is first compared with the
    band's smallest document only, so a group of n near copies costs n comparisons. Members that
    are still apart from the band's largest component are compared with another of its documents,
-   a different one for each band, and those left after that with every member of the other
-   components, so no link is lost.
+   a different one for each band. For those left after that, the shingles that no other one of
+   them has are counted: they bound the similarity to any partner. Documents that share a long
+   passage and little else end here. The rest meet every member of the other components, so no
+   link is lost.
 4. Candidates pass a similarity estimate from the registers, five standard errors below the
    threshold, and then a comparison of their full shingle sets.
 
@@ -39,8 +41,6 @@ BUCKET_BITS = 8
 REGISTERS = 1 << BUCKET_BITS
 MANTISSA_BITS = 10
 BAND_REGISTERS = 6
-# Bits in which the sketches of similar documents may differ: 4.5 standard errors above the mean.
-SKETCH_DISTANCE = 56
 # Members of a group that one task compares with the group's first document.
 GROUP_CHUNK = 256
 
@@ -85,13 +85,17 @@ def registers(shingles: np.ndarray) -> np.ndarray:
 def estimated_similarity(a: np.ndarray, b: np.ndarray, size_a: np.ndarray, size_b: np.ndarray):
     """Jaccard estimates from rows of registers, less the chance that unequal minima look equal.
 
-    Also returns the standard error of an estimate at the threshold.
+    Also returns the standard error of an estimate at the threshold. Registers draw from the
+    union of both sets without replacement, so small sets, of which most shingles have a register
+    of their own, are known better.
     """
     used = np.maximum(((a > 0) | (b > 0)).sum(1), 1)
     equal = ((a == b) & (a > 0)).sum(1) / used
     by_chance = 0.7213 * 2.0 ** -MANTISSA_BITS * size_a * size_b / (size_a + size_b) ** 2.0
     share = MIN_PERCENT / 100
-    return (equal - by_chance) / (1 - by_chance), np.sqrt(share * (1 - share) / used)
+    union = (size_a + size_b) / (1 + share)
+    left_out = np.clip(1 - used / union, 0.05, 1)
+    return (equal - by_chance) / (1 - by_chance), np.sqrt(share * (1 - share) / used * left_out)
 
 
 def signatures(docs: DataFrame) -> DataFrame:
@@ -124,10 +128,15 @@ def _bands(classes: DataFrame) -> DataFrame:
 
 
 def _room(x: str, y: str) -> Column:
-    """Whether sizes and sketches of two joined band rows leave room for the similarity."""
+    """Whether sizes and sketches of two joined band rows leave room for the similarity.
+
+    At the threshold a quarter of the used registers differ, and half of these in the sketch's
+    bit. The bound lies 4.5 standard errors and two bits above that.
+    """
     sizes = F.col(f"{x}.n_shingles"), F.col(f"{y}.n_shingles")
+    used = REGISTERS * (1 - F.exp(-(sizes[0] + sizes[1]) / ((1 + MIN_PERCENT / 100) * REGISTERS)))
     distance = sum((F.bit_count(F.col(f"{x}.s{k}").bitwiseXOR(F.col(f"{y}.s{k}"))) for k in range(REGISTERS // 64)), F.lit(0))
-    return (100 * F.least(*sizes) >= MIN_PERCENT * F.greatest(*sizes)) & (distance <= SKETCH_DISTANCE)
+    return (100 * F.least(*sizes) >= MIN_PERCENT * F.greatest(*sizes)) & (distance <= used / 8 + 1.5 * F.sqrt(used) + 2)
 
 
 def _likely(pairs: DataFrame, classes: DataFrame) -> DataFrame:
@@ -184,6 +193,26 @@ def _apart(bands: DataFrame, links: DataFrame) -> DataFrame:
     return stored(rows.join(largest, ["band", "marks"]), "apart")
 
 
+def _with_common(apart: DataFrame, docs: DataFrame) -> DataFrame:
+    """The band rows whose document can have a partner among them, plus ``common``.
+
+    That is the number of the document's shingles that another document of these rows has too.
+    """
+    def spread(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            for k, own in enumerate(shingle_sets(batch.column("text"))):
+                doc = np.full(len(own), batch.column("doc_id")[k].as_py(), np.int64)
+                yield pa.RecordBatch.from_arrays([pa.array(doc), pa.array(own.view(np.int64))], ["doc_id", "shingle"])
+
+    texts = (docs.select(F.col("doc_id").cast("long"), F.col("text").cast("string"))
+             .join(apart.select("doc_id").distinct(), "doc_id", "left_semi"))
+    alone = (texts.mapInArrow(spread, "doc_id long, shingle long").groupBy("shingle")
+             .agg(F.min("doc_id").alias("doc_id"), F.count("*").alias("n")).where("n = 1")
+             .groupBy("doc_id").agg(F.count("*").alias("alone")))
+    return (apart.join(alone, "doc_id", "left").withColumn("common", F.col("n_shingles") - F.coalesce("alone", F.lit(0)))
+            .drop("alone").where(100 * F.col("common") >= MIN_PERCENT * F.col("n_shingles")))
+
+
 def near_duplicates(docs: DataFrame) -> DataFrame:
     """One row per doc_id: n_shingles, component_id (smallest linked doc_id) and kept.
 
@@ -214,9 +243,10 @@ def near_duplicates(docs: DataFrame) -> DataFrame:
              .select(F.col("x.doc_id").alias("a"), F.col("y.doc_id").alias("b")).distinct())
     links = stored(links.union(confirmed(stored(_likely(pairs, classes), "pairs"), docs)), "links")
 
-    apart = _apart(apart.drop("component", "main"), links)
+    apart = stored(_with_common(_apart(apart.drop("component", "main"), links), docs), "apart")
+    enough = (100 + MIN_PERCENT) * F.least("s.common", "o.common") >= MIN_PERCENT * (F.col("s.n_shingles") + F.col("o.n_shingles"))
     crossed = apart.where("component <> main").alias("s").join(
-        apart.alias("o"), same("s", "o") & (F.col("s.component") != F.col("o.component")) & _room("s", "o")
+        apart.alias("o"), same("s", "o") & (F.col("s.component") != F.col("o.component")) & enough & _room("s", "o")
         & ((F.col("o.component") == F.col("o.main")) | (F.col("s.doc_id") > F.col("o.doc_id"))))
     pairs = crossed.select(F.greatest("s.doc_id", "o.doc_id").alias("a"), F.least("s.doc_id", "o.doc_id").alias("b")).distinct()
     more = confirmed(stored(_likely(pairs, classes), "pairs"), docs)

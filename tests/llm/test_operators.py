@@ -27,7 +27,7 @@ def jaccard(a, b):
 
 @pytest.fixture(scope="module")
 def copies():
-    """Made-up texts: bases with lines of random words, and copies with some words replaced."""
+    """Made-up texts: bases with lines of random words, copies with some words replaced, and one passage in many texts."""
     rng = random.Random(4)
     word = lambda: "".join(rng.choice("abcdefgh") for _ in range(rng.randint(1, 6)))
     texts = []
@@ -35,6 +35,9 @@ def copies():
         base = [[word() for _ in range(rng.randint(3, 25))] for _ in range(4)]
         for _ in range(rng.randint(1, 8)):
             texts.append("\n".join(" ".join(word() if rng.random() < 0.02 else w for w in line) for line in base))
+    passage = [word() for _ in range(90)]
+    for k in range(60):
+        texts.append(" ".join(passage + [word() for _ in range(k // 2)]))
     return list(enumerate(texts))
 
 
