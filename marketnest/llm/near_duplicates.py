@@ -11,10 +11,10 @@ documents are linked when the Jaccard similarity of their sets is at least 75 pe
    one bit of each register, leave room for the similarity. Each is first compared with the
    band's smallest document only, so a group of n near copies costs n comparisons. Members that
    are still apart from the band's largest component are compared with another of its documents,
-   a different one for each band. For those left after that, the shingles that no other one of
-   them has are counted: they bound the similarity to any partner. Documents that share a long
-   passage and little else end here. The rest meet every member of the other components, so no
-   link is lost.
+   a different one for each band. For groups that are still apart, bands give way to shingles in
+   order of rarity: similar documents share one among their rarest quarter. Members meet all
+   documents of other components that share such a shingle, so no link is lost, and documents
+   that have no more in common than one widespread passage don't meet.
 4. Candidates pass a similarity estimate from the registers, five standard errors below the
    threshold, and then a comparison of their full shingle sets.
 
@@ -30,7 +30,7 @@ from collections.abc import Iterator
 import numpy as np
 import pandas as pd
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame, SparkSession, functions as F
+from pyspark.sql import Column, DataFrame, SparkSession, Window, functions as F
 
 from marketnest.llm.components import connected_components
 from marketnest.llm.texts import documents, mix, slices, stored, word_hashes
@@ -193,24 +193,24 @@ def _apart(bands: DataFrame, links: DataFrame) -> DataFrame:
     return stored(rows.join(largest, ["band", "marks"]), "apart")
 
 
-def _with_common(apart: DataFrame, docs: DataFrame) -> DataFrame:
-    """The band rows whose document can have a partner among them, plus ``common``.
+def _rare_shingles(apart: DataFrame, docs: DataFrame) -> DataFrame:
+    """The rarest quarter of the shingles of each document in ``apart``, as rows like those of the bands.
 
-    That is the number of the document's shingles that another document of these rows has too.
+    Shingles that only one of these documents has are left out. ``rest`` counts the document's
+    shingles from this one on, in order of rarity.
     """
     def spread(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            for k, own in enumerate(shingle_sets(batch.column("text"))):
-                doc = np.full(len(own), batch.column("doc_id")[k].as_py(), np.int64)
-                yield pa.RecordBatch.from_arrays([pa.array(doc), pa.array(own.view(np.int64))], ["doc_id", "shingle"])
+            for doc, own in zip(batch.column("doc_id").to_pylist(), shingle_sets(batch.column("text"))):
+                yield pa.RecordBatch.from_arrays([pa.array(np.full(len(own), doc)), pa.array(own.view(np.int64))], ["doc_id", "marks"])
 
-    texts = (docs.select(F.col("doc_id").cast("long"), F.col("text").cast("string"))
-             .join(apart.select("doc_id").distinct(), "doc_id", "left_semi"))
-    alone = (texts.mapInArrow(spread, "doc_id long, shingle long").groupBy("shingle")
-             .agg(F.min("doc_id").alias("doc_id"), F.count("*").alias("n")).where("n = 1")
-             .groupBy("doc_id").agg(F.count("*").alias("alone")))
-    return (apart.join(alone, "doc_id", "left").withColumn("common", F.col("n_shingles") - F.coalesce("alone", F.lit(0)))
-            .drop("alone").where(100 * F.col("common") >= MIN_PERCENT * F.col("n_shingles")))
+    members = apart.select("doc_id", "n_shingles", *(f"s{k}" for k in range(REGISTERS // 64))).distinct()
+    texts = docs.select(F.col("doc_id").cast("long"), F.col("text").cast("string")).join(members, "doc_id", "left_semi")
+    shingles = stored(texts.mapInArrow(spread, "doc_id long, marks long"), "shingles")
+    shared = shingles.groupBy("marks").agg(F.count("*").alias("n")).where("n > 1")
+    rest = F.dense_rank().over(Window.partitionBy("doc_id").orderBy(F.desc("n"), F.desc("marks")))
+    return (shingles.join(shared, "marks").withColumn("rest", rest).drop("n").join(members, "doc_id")
+            .where(100 * F.col("rest") >= MIN_PERCENT * F.col("n_shingles")).withColumn("band", F.lit(0)))
 
 
 def near_duplicates(docs: DataFrame) -> DataFrame:
@@ -243,8 +243,8 @@ def near_duplicates(docs: DataFrame) -> DataFrame:
              .select(F.col("x.doc_id").alias("a"), F.col("y.doc_id").alias("b")).distinct())
     links = stored(links.union(confirmed(stored(_likely(pairs, classes), "pairs"), docs)), "links")
 
-    apart = stored(_with_common(_apart(apart.drop("component", "main"), links), docs), "apart")
-    enough = (100 + MIN_PERCENT) * F.least("s.common", "o.common") >= MIN_PERCENT * (F.col("s.n_shingles") + F.col("o.n_shingles"))
+    apart = _apart(stored(_rare_shingles(_apart(apart.drop("component", "main"), links), docs), "rare-shingles"), links)
+    enough = (100 + MIN_PERCENT) * F.least("s.rest", "o.rest") >= MIN_PERCENT * (F.col("s.n_shingles") + F.col("o.n_shingles"))
     crossed = apart.where("component <> main").alias("s").join(
         apart.alias("o"), same("s", "o") & (F.col("s.component") != F.col("o.component")) & enough & _room("s", "o")
         & ((F.col("o.component") == F.col("o.main")) | (F.col("s.doc_id") > F.col("o.doc_id"))))
