@@ -131,6 +131,17 @@ def test_language_model_probabilities_add_up_and_beat_counts(make_docs, monkeypa
     assert math.isclose(np.exp(model.log_probabilities(np.repeat(states, len(every), 0), every)).sum(), 1, rel_tol=1e-3)
 
 
+def test_language_model_learns_sequences_from_all_training_texts(make_docs, monkeypatch):
+    monkeypatch.setattr(language_model, "SAMPLE_TEXTS", 0)  # nothing for the network to read
+    rng = random.Random(7)
+    # Made-up texts that alternate between two halves of a vocabulary, in one long text and some short ones.
+    text = lambda n: " ".join(f"{'ab'[i % 2]}{rng.randint(0, 20)}" for i in range(n))
+    rows = [(0, text(20_000), None, None)] + [(k, text(80), None, None) for k in range(1, 20)]
+    found = language_model.score_documents(make_docs(rows), F.col("doc_id") == 0).where("doc_id > 0").collect()
+    gain = sum(r.score - r.base_score for r in found) / sum(r.n_tokens for r in found)
+    assert gain > 0.2  # of 0.3 for knowing the half; starts and ends are seen once only
+
+
 def test_fingerprints_fall_with_edits_and_follow_order():
     rng = random.Random(3)
     text = " ".join("".join(rng.choice("abcdefghij") for _ in range(6)) for _ in range(400))
