@@ -68,15 +68,22 @@ def test_repeated_lines_match_a_comparison_with_all_earlier_lines(copies, make_d
         kept = []
         for line in text.split("\n"):
             own = set(lower_words(line))
-            if len(lower_words(line)) < 5 or not any(jaccard(own, other) for other in seen):
+            if not own or not any(jaccard(own, other) for other in seen):
                 kept.append(line)
-            if len(lower_words(line)) >= 5:
+            if own:
                 seen.append(own)
         expected[doc] = "\n".join(kept)
     found = line_dedup.remove_repeated_lines(make_docs([(d, t, None, None) for d, t in copies])).collect()
     assert {r.doc_id: r.text for r in found} == expected
 
 
+def test_short_lines_that_repeat_go_and_blank_ones_stay(make_docs):
+    # Made-up pages with a menu, a header and a footer.
+    pages = ["Home\n\nAbout us\nfirst text\n\nread more here", "home\n\nabout us\nsecond text\n\nread more here now", "Home page\n \nus about"]
+    found = line_dedup.remove_repeated_lines(make_docs([(k, t, None, None) for k, t in enumerate(pages)])).collect()
+    assert {r.doc_id: (r.text, r.n_removed) for r in found} == {0: (pages[0], 0), 1: ("\nsecond text\n", 3), 2: ("Home page\n ", 1)}
+
+
 def test_mix_meets_targets_and_never_takes_more_than_three_passes(make_docs):
     docs = make_docs([(k, "w " * (k % 17), None, "abcde"[k % 5] if k % 7 else None) for k in range(400)] + [(999, "w w", None, "zz")])
     rows = mixing.mix_sources(docs).collect()
