@@ -259,9 +259,14 @@ def near_duplicates(docs: DataFrame) -> DataFrame:
 
 
 def drop_near_duplicates(docs: DataFrame) -> DataFrame:
-    """The rows of ``docs`` with one document of each group, columns unchanged."""
+    """The rows of ``docs`` with one document of each group, columns unchanged.
+
+    Rows with a null doc_id are in no group and all stay. Rows that repeat a doc_id are the same
+    document, even if their texts differ: at most one of them stays.
+    """
     kept = near_duplicates(docs).where("kept").select(F.col("doc_id").alias("kept_id"))
-    return docs.join(kept, docs["doc_id"] == kept["kept_id"], "left_semi").dropDuplicates(["doc_id"])
+    known = docs.join(kept, docs["doc_id"] == kept["kept_id"], "left_semi").dropDuplicates(["doc_id"])
+    return known.union(docs.where(docs["doc_id"].isNull()))
 
 
 def near_duplicates_job(spark: SparkSession, source_dir: str) -> DataFrame:

@@ -62,6 +62,12 @@ def test_near_duplicates_match_a_comparison_of_all_pairs(copies, make_docs):
     assert {r.doc_id: (r.n_shingles, r.component_id) for r in found} == {d: (len(sets[d]), group[d]) for d in sets}
 
 
+def test_documents_without_an_id_stay(make_docs):
+    rows = [(None, "one", None, None), (None, "one", None, None), (1, "one", None, None), (2, "one", None, None)]
+    found = near_duplicates.drop_near_duplicates(make_docs(rows)).collect()
+    assert sorted(r.doc_id or 0 for r in found) == [0, 0, 1]
+
+
 def test_repeated_lines_match_a_comparison_with_all_earlier_lines(copies, make_docs):
     seen, expected = [], {}
     for doc, text in copies:
