@@ -35,28 +35,36 @@ _STRICT = {"allowSingleQuotes": "false", "allowNonNumericNumbers": "false"}
 _NUMBER = r"-?(?:0|[1-9][0-9]*)(?:\.[0-9]+)?(?:[eE][+-]?[0-9]+)?"
 
 
+# Put after the text, so that text which closes the array early is told apart. No payload holds it.
+_END = '{"\ue000":""}'
+# Put before a number that is read as a string.
+_LITERAL = "\ue000"
+
+
 def _objects(json_text: Column) -> Column:
-    """The text read as the inside of a JSON array: one map for one object, NULL or more for anything else."""
-    return F.from_json(F.concat(F.lit("["), json_text, F.lit("]")), "array<map<string,string>>", _STRICT)
+    """The text read as the start of a JSON array that ends with ``_END``: two maps for one object, another number for anything else."""
+    return F.from_json(F.concat(F.lit("["), json_text, F.lit(f",{_END}]")), "array<map<string,string>>", _STRICT)
 
 
 def _values(json_text: Column | str, key: str) -> Column:
     """Every top-level value of ``key`` in order; NULL when the text is not one JSON object.
 
-    A number is put in quotes before parsing, which keeps its literal text.
+    A number is marked and put in quotes before parsing, which keeps its literal text.
     """
     number = rf'("{re.escape(key)}"\s*:\s*)({_NUMBER})(?=\s*[,}}])'
-    one = _objects(F.regexp_replace(_col(json_text), number, '$1"$2"'))
-    found = F.transform(one, lambda fields: F.filter(F.map_entries(fields), lambda field: field["key"] == F.lit(key)))
-    return F.aggregate(found, F.struct(F.lit(0).alias("n"), F.lit(None).cast("array<struct<key:string,value:string>>").alias("found")),
-                       lambda seen, own: F.struct((seen["n"] + 1).alias("n"), F.when(seen["n"] == 0, own).alias("found")),
-                       lambda seen: seen["found"])
+    one = _objects(F.regexp_replace(_col(json_text), number, f'$1"{_LITERAL}$2"'))
+    fields = "array<struct<key:string,value:string>>"
+    found = F.transform(one, lambda own: F.filter(F.map_entries(own), lambda field: field["key"].isin(key, _LITERAL)))
+    return F.aggregate(
+        found, F.struct(F.lit(0).alias("n"), F.lit(None).cast(fields).alias("found"), F.lit(None).cast(fields).alias("last")),
+        lambda seen, own: F.struct((seen["n"] + 1).alias("n"), F.when(seen["n"] == 0, own).otherwise(seen["found"]).alias("found"), own.alias("last")),
+        lambda seen: F.when((seen["n"] == 2) & (F.get(seen["last"], F.lit(0))["key"] == _LITERAL), seen["found"]))
 
 
 def is_json_object(json_text: Column | str) -> Column:
     """True when the text parses as one JSON object and nothing else, else false (never NULL)."""
-    one = _objects(_col(json_text))
-    return F.coalesce((F.size(one) == 1) & F.get(one, F.lit(0)).isNotNull(), F.lit(False))
+    ends = F.transform(_objects(_col(json_text)), lambda own: F.map_contains_key(own, _LITERAL))
+    return F.coalesce(ends == F.array(F.lit(False), F.lit(True)), F.lit(False))
 
 
 def has_top_level_key(json_text: Column | str, key: str) -> Column:
@@ -69,7 +77,8 @@ def has_top_level_key(json_text: Column | str, key: str) -> Column:
 
 def json_text_field(json_text: Column | str, key: str) -> Column:
     """The last top-level occurrence of ``key`` as text (see the module rules)."""
-    return F.get(F.reverse(_values(json_text, key)), F.lit(0))["value"]
+    value = F.get(F.reverse(_values(json_text, key)), F.lit(0))["value"]
+    return F.regexp_replace(value, f'"?{_LITERAL}([^"]*)"?', "$1")
 
 
 def integer_from_text(text: Column | str) -> Column:

@@ -28,6 +28,11 @@ def pin_run_date(date: str | None) -> None:
         _pinned["date"] = date
 
 
+def pinned_run_date() -> str | None:
+    """The date given to ``pin_run_date``."""
+    return _pinned.get("date")
+
+
 # Look-back periods in days: activities concept, job concept.
 ACTIVITY_LOOKBACK_DAYS = 30
 JOB_LOOKBACK_DAYS = 20

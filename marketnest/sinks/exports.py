@@ -34,3 +34,8 @@ def write_bulk_files(df: DataFrame, path: str, index: str, id_column: str) -> st
     """Write bulk-load files (newline-delimited action/document pairs) under ``path``."""
     bulk_lines(df, index, id_column).write.mode("overwrite").text(path)
     return path
+
+
+def bulk_deletions(df: DataFrame, index: str, id_column: str) -> DataFrame:
+    """Per row, the action line that deletes its document."""
+    return df.select(F.to_json(F.struct(F.struct(F.lit(index).alias("_index"), F.col(id_column).cast("string").alias("_id")).alias("delete"))).alias("value"))

@@ -1,4 +1,10 @@
-"""Published concept snapshots: one Parquet folder per concept under a catalog root."""
+"""Published concept snapshots: one folder per concept under a catalog root, with a subfolder per version.
+
+A version counts once its ``_PUBLISHED`` file is there, which is the last thing to be written.
+Readers take the newest such version, so they find a whole snapshot at every moment, also while
+the next one is written or after its run failed. Nothing is moved or replaced; older versions stay
+until the storage's own retention removes them.
+"""
 
 from __future__ import annotations
 
@@ -8,46 +14,52 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, SparkSession
 
 
-def snapshot_path(root: str, concept: str) -> str:
-    """Folder of one concept under a catalog root."""
-    return f"{root.rstrip('/')}/{concept}"
+PUBLISHED = "_PUBLISHED"
 
 
-def write_snapshot(df: DataFrame, root: str, concept: str, partition_columns: Sequence[str] = ()) -> str:
-    """Replace ``<root>/<concept>`` with the rows of ``df``.
+def _files(spark: SparkSession, path: str):
+    """A Hadoop path and its file system."""
+    place = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(path)
+    return place, place.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
+
+
+def _versions(spark: SparkSession, root: str, concept: str) -> list[str]:
+    """Names of all versions of a concept, begun or published, oldest first."""
+    place, files = _files(spark, f"{root.rstrip('/')}/{concept}")
+    return sorted(status.getPath().getName() for status in files.listStatus(place)) if files.exists(place) else []
+
 
-    The rows are written beside it first and take its place only when all are there, so a
-    failed run leaves the earlier snapshot as it was. That snapshot is moved to
-    ``<root>/_replaced`` and stays there until the storage's own retention removes it.
+def snapshot_path(spark: SparkSession, root: str, concept: str) -> str:
+    """Folder of the newest published version of a concept."""
+    for version in reversed(_versions(spark, root, concept)):
+        path = f"{root.rstrip('/')}/{concept}/{version}"
+        marker, files = _files(spark, f"{path}/{PUBLISHED}")
+        if files.exists(marker):
+            return path
+    raise FileNotFoundError(f"{concept} has not been published under {root}")
+
+
+def write_snapshot(df: DataFrame, root: str, concept: str, partition_columns: Sequence[str] = ()) -> str:
+    """Publish the rows of ``df`` as the newest version of ``concept`` and return its folder.
 
     ``partition_columns`` lays the snapshot out in folders by those columns (e.g. an event
     date), so readers filtering on them skip whole folders. Spark's output committer
     publishes only the files of committed tasks, so a retried task or a lost executor
     never leaves partial or duplicate files behind.
     """
-    path, run = snapshot_path(root, concept), uuid.uuid4().hex
-    staged = f"{root.rstrip('/')}/_staged/{concept}-{run}"
+    earlier = _versions(df.sparkSession, root, concept)
+    number = int(earlier[-1].split("-")[1]) + 1 if earlier else 1
+    path = f"{root.rstrip('/')}/{concept}/version-{number:08d}-{uuid.uuid4().hex}"
     writer = df.write
     if partition_columns:
         writer = writer.partitionBy(*partition_columns)
-    writer.parquet(staged)
-    _move(df.sparkSession, path, f"{root.rstrip('/')}/_replaced/{concept}-{run}")
-    _move(df.sparkSession, staged, path)
+    writer.parquet(path)
+    marker, files = _files(df.sparkSession, f"{path}/{PUBLISHED}")
+    files.create(marker).close()
     return path
 
 
-def _move(spark: SparkSession, source: str, target: str) -> None:
-    """Rename a folder if it exists."""
-    files = spark.sparkContext._jvm.org.apache.hadoop.fs
-    source, target = files.Path(source), files.Path(target)
-    system = source.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
-    if system.exists(source):
-        system.mkdirs(target.getParent())
-        if not system.rename(source, target):
-            raise OSError(f"could not move {source} to {target}")
-
-
 def read_snapshot(spark: SparkSession, root: str, concept: str, columns: Sequence[str] | None = None) -> DataFrame:
     """Read a published concept; selecting columns prunes the scan, nested fields included."""
-    df = spark.read.parquet(snapshot_path(root, concept))
+    df = spark.read.parquet(snapshot_path(spark, root, concept))
     return df.select(*columns) if columns else df

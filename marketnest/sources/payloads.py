@@ -19,8 +19,9 @@ def parse_inferred(payloads: DataFrame, staging_dir: str, column: str = "payload
     The payload text is staged as JSON-lines files under ``staging_dir`` (a folder on
     storage every executor can reach), then read with Spark's JSON source, whose schema
     inference is a distributed pass over all staged rows. Every payload gives one row: line
-    breaks between its fields are staged as spaces, and a NULL or blank payload is a row of NULLs.
+    breaks between its fields are staged as spaces, and a payload that is NULL, blank or no JSON
+    object (an array of objects, say) is a row of NULLs.
     """
     line = F.regexp_replace(F.col(column).cast("string"), r"[\r\n]+", " ")
-    payloads.select(F.when(line.rlike(r"\S"), line).otherwise("{}").alias(column)).write.text(staging_dir)
+    payloads.select(F.when(line.rlike(r"^\s*\{"), line).otherwise("{}").alias(column)).write.text(staging_dir)
     return payloads.sparkSession.read.json(staging_dir)

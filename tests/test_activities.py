@@ -150,10 +150,22 @@ def test_failed_rewrite_keeps_the_earlier_snapshot(spark, tmp_path):
     assert read_snapshot(spark, root, "c").count() == 3
 
 
+def test_readers_find_a_whole_snapshot_while_the_next_is_written(spark, tmp_path):
+    from marketnest.sinks.snapshots import read_snapshot, snapshot_path, write_snapshot
+    root = str(tmp_path / "catalog")
+    with pytest.raises(FileNotFoundError):
+        snapshot_path(spark, root, "c")
+    before = write_snapshot(spark.range(3), root, "c")
+    spark.range(9).write.parquet(f"{root}/c/version-00000002-unfinished")
+    assert snapshot_path(spark, root, "c") == before and read_snapshot(spark, root, "c").count() == 3
+    write_snapshot(spark.range(4), root, "c")
+    assert read_snapshot(spark, root, "c").count() == 4
+
+
 def test_every_payload_gives_one_row(spark, tmp_path):
     from marketnest.sources.payloads import parse_inferred
-    # Made-up payloads: one over several lines, a null one and a blank one.
-    rows = [('{\n  "a": 7,\n  "b": "x"\n}',), (None,), (" ",)]
+    # Made-up payloads: one over several lines, a null one, a blank one and arrays.
+    rows = [('{\n  "a": 7,\n  "b": "x"\n}',), (None,), ('[{"a": 1}, {"a": 2}]',)]
     parsed = parse_inferred(spark.createDataFrame(rows, "payload string"), str(tmp_path / "stage"))
     assert sorted((r.a or 0, r.b or "") for r in parsed.collect()) == [(0, ""), (0, ""), (7, "x")]
 
@@ -161,14 +173,17 @@ def test_every_payload_gives_one_row(spark, tmp_path):
 def test_only_whole_json_objects_count(spark):
     from marketnest.functions.json_fields import has_top_level_key, is_json_object, json_text_field
     # Made-up event data, deliberately broken in places.
-    cases = [('{"job_id": 7} trailing', False, None), ('{"job_id": 7} {"job_id": 8}', False, None), ("{'job_id': 7}", False, None),
+    cases = [('{"job_id": 7}] junk', False, None), ('{"job_id": 7},{"end": "1"}] junk', False, None), ('{"job_id": 7}, {"job_id": 8}', False, None),
+             ('{"job_id": {"job_id": 7.50}}', True, '{"job_id":7.50}'), ('{"job_id": [{"job_id": 7}]}', True, '[{"job_id":7}]'),
+             ('{"job_id": "{\\"job_id\\": 7}"}', True, '{"job_id": 7}'), ('{"job_id": 7} trailing', False, None),
+             ('{"job_id": 7} {"job_id": 8}', False, None), ("{'job_id': 7}", False, None),
              ('{"job_id": NaN}', False, None), ('{"job_id": 7.50}', True, "7.50"), ('{"job_id": 1E3, "x": 1}', True, "1E3"),
              ('{"job_id": 1, "job_id": "2"}', True, "2"), ('{"job_id": null}', True, None), ('{"x": {"job_id": 7}}', False, None),
              ("[1]", False, None), ("", False, None), (None, False, None), ('{"job_id": 1e400}', True, "1e400")]
     df = spark.createDataFrame([(k, c[0]) for k, c in enumerate(cases)], "k int, data string")
     got = df.orderBy("k").select("data", has_top_level_key("data", "job_id").alias("has"), json_text_field("data", "job_id").alias("text")).collect()
     assert [tuple(r) for r in got] == cases
-    assert [r[0] for r in df.where(is_json_object("data")).orderBy("k").select("k").collect()] == [4, 5, 6, 7, 8, 12]
+    assert [r[0] for r in df.where(is_json_object("data")).orderBy("k").select("k").collect()] == [3, 4, 5, 10, 11, 12, 13, 14, 18]
 
 
 def test_viewed_jobs_parse_the_data_once(spark, sf001):

@@ -29,6 +29,8 @@ def test_run_date_comes_from_the_session(spark, sf001):
     import datetime as dt
     from marketnest import settings
     from marketnest.plans import activities as A
+    pinned = settings.pinned_run_date()
+    settings.pin_run_date(None)
     assert settings.as_of_date(spark) == dt.date(2027, 1, 1)
     default_rows = A.trailing_days_activities_job(spark, sf001).count()
     spark.conf.set(settings.AS_OF_CONF, "2026-12-15")
@@ -42,6 +44,6 @@ def test_run_date_comes_from_the_session(spark, sf001):
         settings.pin_run_date("2026-11-30")
         assert settings.index_run_time(spark) == "2026-11-30 06:00:00"
     finally:
-        settings.pin_run_date(None)
+        settings.pin_run_date(pinned)
         spark.conf.set(settings.AS_OF_CONF, "2027-01-01")
     assert settings.as_of_date(spark, "2026-01-02") == dt.date(2026, 1, 2)
