@@ -10,7 +10,7 @@ import pyarrow as pa
 from marketnest.llm.texts import SLICE_BYTES
 
 # Distinct chunks of text whose ids a task remembers.
-REMEMBERED = 500_000
+REMEMBERED = 250_000
 
 
 def gather(flat: np.ndarray, starts: np.ndarray, sizes: np.ndarray, codes: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
@@ -58,7 +58,7 @@ class ChunkEncoder:
         return ids, total[ends]
 
 
-def text_groups(column: pa.Array, limit: int = 8 * SLICE_BYTES) -> Iterator[tuple[int, list[str | None]]]:
+def text_groups(column: pa.Array, limit: int = 2 * SLICE_BYTES) -> Iterator[tuple[int, list[str | None]]]:
     """First row and texts of groups of about ``limit`` code points."""
     group, size, first = [], 0, 0
     for row, text in enumerate(column):

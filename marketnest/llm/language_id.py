@@ -98,9 +98,10 @@ class LanguageTagger:
 
 def training_windows(labelled: DataFrame) -> tuple[list[str], np.ndarray, np.ndarray]:
     """Languages, windows and their labels from a hash-chosen sample of (doc_id, text, lang)."""
-    sizes = labelled.groupBy("lang").agg(F.count("*").alias("n"))
-    chosen = (labelled.join(sizes, "lang")
-              .where(F.pmod(F.xxhash64("doc_id"), F.lit(1 << 30)) * F.col("n") < F.lit(SAMPLE_TEXTS * (1 << 30)))
+    # One share for each language, so that texts are chosen where they are read.
+    sizes = [x for r in labelled.groupBy("lang").count().collect() for x in (F.lit(r["lang"]), F.lit(SAMPLE_TEXTS * (1 << 30) // r["count"]))]
+    share = F.element_at(F.create_map(*sizes), F.col("lang")) if sizes else F.lit(0)
+    chosen = (labelled.where(F.pmod(F.xxhash64("doc_id"), F.lit(1 << 30)) < share)
               .select("lang", F.col("text").cast("string"), F.xxhash64("doc_id", F.lit(1)).alias("seed")))
 
     def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:

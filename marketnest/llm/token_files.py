@@ -26,6 +26,8 @@ from marketnest.session import new_run_folder
 END_ID = 1
 # Words that the tokenizer gets as one text. It splits at white space, so their ids don't change.
 WORDS_AT_ONCE = 256
+# Ids that make a segment, about. The coder is fastest on many at once.
+SEGMENT_IDS = 1 << 21
 
 
 @lru_cache(maxsize=2)
@@ -60,16 +62,24 @@ def write_token_files(docs: DataFrame, definition: str, path: str) -> None:
     are repeated documents, side by side; null doc_ids come first.
     """
     def convert(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        encoder, part, segment = word_encoder(definition), TaskContext.get().partitionId(), 0
+        encoder, part, segment, held = word_encoder(definition), TaskContext.get().partitionId(), 0, []
+
+        def coded() -> pa.RecordBatch:
+            doc_ids, sizes, ids = (np.concatenate(x) for x in zip(*held))
+            held.clear()
+            return pa.RecordBatch.from_pylist([{"part": part, "segment": segment, "doc_ids": doc_ids.tolist(), "sizes": sizes.tolist(),
+                                                "n_ids": len(ids), "blocks": encode_blocks(ids)}], schema)
+
         for batch in batches:
             for first, texts in text_groups(batch.column("text")):
                 ids, starts = encoder.encode(texts)
-                ids = np.insert(ids, starts[1:], END_ID)
-                sizes = np.diff(starts) + 1
-                yield pa.RecordBatch.from_pylist([{
-                    "part": part, "segment": segment, "doc_ids": batch.column("doc_id").slice(first, len(texts)).to_pylist(),
-                    "sizes": sizes.tolist(), "n_ids": len(ids), "blocks": encode_blocks(ids)}], schema)
-                segment += 1
+                held.append((np.array(batch.column("doc_id").slice(first, len(texts)).to_pylist(), object), np.diff(starts) + 1,
+                             np.insert(ids, starts[1:], END_ID)))
+                if sum(len(ids) for *_, ids in held) >= SEGMENT_IDS:
+                    yield coded()
+                    segment += 1
+        if held:
+            yield coded()
 
     schema = pa.schema([("part", pa.int32()), ("segment", pa.int32()), ("doc_ids", pa.list_(pa.int64())),
                         ("sizes", pa.list_(pa.int64())), ("n_ids", pa.int64()), ("blocks", pa.list_(pa.binary()))])
