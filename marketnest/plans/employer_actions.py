@@ -21,11 +21,11 @@ VISIT_GAP_MINUTES = 30
 
 
 def candidate_views(activities: DataFrame) -> DataFrame:
-    """Distinct candidate-view events: ``view_id``, ``employer_id``, ``candidate_id`` and ``created_at``, all set."""
+    """Distinct candidate-view events: ``view_id``, ``employer_id``, ``candidate_id`` and ``created_at``, the last two set."""
     views = activities.where(F.col("type") == CANDIDATE_VIEW).select("id", "owner_id", "target_id", "created_at")
     return distinct_events(views).select(
         F.col("id").alias("view_id"), F.col("owner_id").alias("employer_id"), once(integer_from_text("target_id")).alias("candidate_id"),
-        "created_at").dropna()
+        "created_at").dropna(subset=["candidate_id", "created_at"])
 
 
 def offer_view_attribution(offers: DataFrame, activities: DataFrame) -> DataFrame:
@@ -38,7 +38,7 @@ def offer_view_attribution(offers: DataFrame, activities: DataFrame) -> DataFram
     pair = ["employer_id", "candidate_id"]
     asked = offers.select(F.col("id").alias("offer_id"), *pair, "created_at")
     known = F.col("employer_id").isNotNull() & F.col("candidate_id").isNotNull() & F.col("created_at").isNotNull()
-    timeline = (candidate_views(activities).select(*pair, "created_at", "view_id", F.lit(None).cast("bigint").alias("offer_id"))
+    timeline = (candidate_views(activities).where("employer_id IS NOT NULL").select(*pair, "created_at", "view_id", F.lit(None).cast("bigint").alias("offer_id"))
                 .unionByName(asked.where(known).withColumn("view_id", F.lit(None).cast("bigint"))))
     is_view = F.col("view_id").isNotNull()
     # Sorting by offer_id puts views, which have none, before offers of the same moment.
