@@ -118,7 +118,9 @@ def _settle(low: np.ndarray, size: np.ndarray):
 
 
 def encode_blocks(ids: np.ndarray) -> list[bytes]:
-    """The blocks that hold ``ids`` (each from 0 to 65,535), in order."""
+    """The blocks that hold ``ids``, in order; raises ValueError for an id outside 0 to 65,535."""
+    if len(ids) and not 0 <= ids.min() <= ids.max() < MAX_ID:
+        raise ValueError(f"ids must lie between 0 and {MAX_ID - 1:,}")
     if len(ids) > BLOCK * _LANES:
         return [b for k in range(0, len(ids), BLOCK * _LANES) for b in encode_blocks(ids[k: k + BLOCK * _LANES])]
     if not len(ids):

@@ -231,3 +231,14 @@ def test_token_files_keep_order_and_ids(odd_docs, tmp_path, spark):
         ids = token_files._tokenizer(definition).encode(texts[r.doc_id] or "", add_special_tokens=False).ids
         assert (r.start, r.ids) == (start, [*ids, token_files.END_ID])
         start += len(r.ids)
+
+
+def test_line_dedup_keeps_a_column_named_like_its_own(spark):
+    docs = spark.createDataFrame([(1, "a b c\nd e f", 5), (2, "d e f\nx", 6)], "doc_id long, text string, lines int")
+    assert sorted(tuple(r) for r in line_dedup.remove_repeated_lines(docs).collect()) == [(1, "a b c\nd e f", 5, 2, 0), (2, "x", 6, 2, 1)]
+
+
+def test_range_coder_refuses_ids_out_of_range():
+    for ids in ([1, 65_536], [-1]):
+        with pytest.raises(ValueError):
+            range_coder.encode_blocks(np.array(ids))
