@@ -36,6 +36,29 @@ def stored(df: DataFrame, purpose: str) -> DataFrame:
     return df.sparkSession.read.schema(df.schema).parquet(path)
 
 
+class Scratch:
+    """Stored tables that are only needed inside a ``with`` block, and are removed at its end.
+
+    Whatever is read after the block must have been stored outside of it by then.
+    """
+
+    def __enter__(self) -> Scratch:
+        self.folders: list[tuple[SparkSession, str]] = []
+        return self
+
+    def stored(self, df: DataFrame, purpose: str) -> DataFrame:
+        """Like the function ``stored``, for as long as the block lasts."""
+        path = new_run_folder(df.sparkSession, purpose)
+        self.folders.append((df.sparkSession, path))
+        df.write.parquet(path)
+        return df.sparkSession.read.schema(df.schema).parquet(path)
+
+    def __exit__(self, *error) -> None:
+        for spark, path in self.folders:
+            place = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(path)
+            place.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).delete(place, True)
+
+
 def documents(spark: SparkSession, source_dir: str) -> DataFrame:
     """The documents table of an export."""
     return spark.read.parquet(f"{source_dir}/documents.parquet")
