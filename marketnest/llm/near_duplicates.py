@@ -33,7 +33,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession, Window, functions as F
 
 from marketnest.llm.components import connected_components
-from marketnest.llm.texts import documents, mix, slices, stored, word_hashes
+from marketnest.llm.texts import HashFilter, Scratch, documents, mix, slices, stored, word_hashes
 
 SHINGLE_WORDS = 5
 MIN_PERCENT = 75
@@ -119,12 +119,21 @@ def signatures(docs: DataFrame) -> DataFrame:
 
 
 def _bands(classes: DataFrame) -> DataFrame:
+    """A row for each band of each document, without nearly all bands that no other document shares."""
     width = 2 * BAND_REGISTERS
     cut = F.transform(F.sequence(F.lit(0), F.lit(REGISTERS // BAND_REGISTERS - 1)),
                       lambda i: F.struct(i.alias("band"), F.substring("registers", i * width + 1, F.lit(width)).alias("marks")))
-    return (classes.select("doc_id", "n_shingles", "sketch", F.explode(cut).alias("b"))
-            .select("doc_id", "n_shingles", *(F.col("sketch")[k].alias(f"s{k}") for k in range(REGISTERS // 64)), "b.band", "b.marks")
-            .where(F.col("marks") != F.lit(bytearray(width))))
+    used = F.col("b.marks") != F.lit(bytearray(width))
+    key = F.xxhash64("b.band", "b.marks")
+    shared = classes.select(F.explode(cut).alias("b")).where(used).groupBy(key.alias("key")).agg(F.count("*").alias("n")).where("n > 1")
+    repeated = HashFilter(shared.select("key"))
+
+    @F.pandas_udf("boolean")
+    def is_shared(keys: pd.Series) -> pd.Series:
+        return pd.Series(repeated(keys.to_numpy().view(np.uint64)))
+
+    return (classes.select("doc_id", "n_shingles", "sketch", F.explode(cut).alias("b")).where(used).where(is_shared(key))
+            .select("doc_id", "n_shingles", *(F.col("sketch")[k].alias(f"s{k}") for k in range(REGISTERS // 64)), "b.band", "b.marks"))
 
 
 def _room(x: str, y: str) -> Column:
@@ -183,31 +192,39 @@ def confirmed(pairs: DataFrame, docs: DataFrame) -> DataFrame:
             .mapInArrow(compare, "a long, b long").distinct())
 
 
-def _apart(bands: DataFrame, links: DataFrame) -> DataFrame:
+def _apart(bands: DataFrame, links: DataFrame, scratch: Scratch) -> DataFrame:
     """Rows of the bands that still hold several components, with component and main, the band's largest."""
     known = connected_components(links).select(F.col("node").alias("doc_id"), "component")
     rows = bands.join(known, "doc_id", "left").withColumn("component", F.coalesce("component", "doc_id"))
     parts = rows.groupBy("band", "marks", "component").agg(F.count("*").alias("n"))
     largest = (parts.groupBy("band", "marks").agg(F.max(F.struct("n", "component")).alias("top"), F.count("*").alias("parts"))
                .where("parts > 1").select("band", "marks", F.col("top.component").alias("main")))
-    return stored(rows.join(largest, ["band", "marks"]), "apart")
+    return scratch.stored(rows.join(largest, ["band", "marks"]), "apart")
 
 
-def _rare_shingles(apart: DataFrame, docs: DataFrame) -> DataFrame:
+def _rare_shingles(apart: DataFrame, docs: DataFrame, scratch: Scratch) -> DataFrame:
     """The rarest quarter of the shingles of each document in ``apart``, as rows like those of the bands.
 
     Shingles that only one of these documents has are left out. ``rest`` counts the document's
-    shingles from this one on, in order of rarity.
+    shingles from this one on, in order of rarity. A document that shares too few shingles to be
+    similar to any other leaves its task with no rows.
     """
-    def spread(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    members = scratch.stored(apart.select("doc_id", "n_shingles", *(f"s{k}" for k in range(REGISTERS // 64))).distinct(), "members")
+    texts = scratch.stored(docs.select(F.col("doc_id").cast("long"), F.col("text").cast("string"))
+                           .join(members, "doc_id", "left_semi"), "member-texts")
+
+    def spread(batches: Iterator[pa.RecordBatch], known: HashFilter | None = None) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             for doc, own in zip(batch.column("doc_id").to_pylist(), shingle_sets(batch.column("text"))):
-                yield pa.RecordBatch.from_arrays([pa.array(np.full(len(own), doc)), pa.array(own.view(np.int64))], ["doc_id", "marks"])
-
-    members = apart.select("doc_id", "n_shingles", *(f"s{k}" for k in range(REGISTERS // 64))).distinct()
-    texts = docs.select(F.col("doc_id").cast("long"), F.col("text").cast("string")).join(members, "doc_id", "left_semi")
-    shingles = stored(texts.mapInArrow(spread, "doc_id long, marks long"), "shingles")
-    shared = shingles.groupBy("marks").agg(F.count("*").alias("n")).where("n > 1")
+                size = len(own)
+                own = own if known is None else own[known(own)]
+                if 100 * len(own) >= MIN_PERCENT * size:
+                    yield pa.RecordBatch.from_arrays([pa.array(np.full(len(own), doc)), pa.array(own.view(np.int64))], ["doc_id", "marks"])
+
+    schema = "doc_id long, marks long"
+    shared = scratch.stored(texts.mapInArrow(spread, schema).groupBy("marks").agg(F.count("*").alias("n")).where("n > 1"), "shared-shingles")
+    several = HashFilter(shared.select("marks"))
+    shingles = texts.mapInArrow(lambda batches: spread(batches, several), schema)
     rest = F.dense_rank().over(Window.partitionBy("doc_id").orderBy(F.desc("n"), F.desc("marks")))
     return (shingles.join(shared, "marks").withColumn("rest", rest).drop("n").join(members, "doc_id")
             .where(100 * F.col("rest") >= MIN_PERCENT * F.col("n_shingles")).withColumn("band", F.lit(0)))
@@ -221,12 +238,17 @@ def near_duplicates(docs: DataFrame) -> DataFrame:
     columns are ignored, whatever their names.
     """
     docs = docs.where("doc_id IS NOT NULL")
-    signed = stored(signatures(docs).dropDuplicates(["doc_id"]), "signatures")
+    with Scratch() as scratch:
+        return stored(_groups(docs, scratch), "near-duplicates")
+
+
+def _groups(docs: DataFrame, scratch: Scratch) -> DataFrame:
+    signed = scratch.stored(signatures(docs).dropDuplicates(["doc_id"]), "signatures")
     by_set = signed.where("n_shingles > 0").groupBy("set_digest").agg(F.min("doc_id").alias("b"))
-    first = stored(signed.where("n_shingles > 0").select(F.col("doc_id").alias("a"), "set_digest").join(by_set, "set_digest")
+    first = scratch.stored(signed.where("n_shingles > 0").select(F.col("doc_id").alias("a"), "set_digest").join(by_set, "set_digest")
                    .select("a", "b"), "classes")
-    classes = stored(signed.join(first.where("a = b").select(F.col("a").alias("doc_id")), "doc_id", "left_semi"), "sets")
-    bands = stored(_bands(classes), "bands")
+    classes = scratch.stored(signed.join(first.where("a = b").select(F.col("a").alias("doc_id")), "doc_id", "left_semi"), "sets")
+    bands = scratch.stored(_bands(classes), "bands")
 
     same = lambda x, y: (F.col(f"{x}.band") == F.col(f"{y}.band")) & (F.col(f"{x}.marks") == F.col(f"{y}.marks"))
     sketched = F.struct("doc_id", "n_shingles", *(f"s{k}" for k in range(REGISTERS // 64)))
@@ -234,25 +256,25 @@ def near_duplicates(docs: DataFrame) -> DataFrame:
               .select("band", "marks", "low.*"))
     pairs = (bands.alias("x").join(lowest.alias("y"), same("x", "y") & (F.col("x.doc_id") > F.col("y.doc_id")) & _room("x", "y"))
              .select(F.col("x.doc_id").alias("a"), F.col("y.doc_id").alias("b")).distinct())
-    links = stored(confirmed(stored(_likely(pairs, classes), "pairs"), docs), "links")
+    links = scratch.stored(confirmed(scratch.stored(_likely(pairs, classes), "pairs"), docs), "links")
 
-    apart = _apart(bands.join(lowest.select("band", "marks"), ["band", "marks"], "left_semi"), links)
+    apart = _apart(bands.join(lowest.select("band", "marks"), ["band", "marks"], "left_semi"), links, scratch)
     guide = (apart.where("component = main").groupBy("band", "marks")
              .agg(F.min_by(sketched, F.xxhash64("doc_id", "band")).alias("low")).select("band", "marks", "low.*"))
     pairs = (apart.where("component <> main").alias("x").join(guide.alias("y"), same("x", "y") & _room("x", "y"))
              .select(F.col("x.doc_id").alias("a"), F.col("y.doc_id").alias("b")).distinct())
-    links = stored(links.union(confirmed(stored(_likely(pairs, classes), "pairs"), docs)), "links")
+    links = scratch.stored(links.union(confirmed(scratch.stored(_likely(pairs, classes), "pairs"), docs)), "links")
 
-    apart = _apart(stored(_rare_shingles(_apart(apart.drop("component", "main"), links), docs), "rare-shingles"), links)
+    apart = _apart(scratch.stored(_rare_shingles(_apart(apart.drop("component", "main"), links, scratch), docs, scratch), "rare-shingles"), links, scratch)
     enough = (100 + MIN_PERCENT) * F.least("s.rest", "o.rest") >= MIN_PERCENT * (F.col("s.n_shingles") + F.col("o.n_shingles"))
     crossed = apart.where("component <> main").alias("s").join(
         apart.alias("o"), same("s", "o") & (F.col("s.component") != F.col("o.component")) & enough & _room("s", "o")
         & ((F.col("o.component") == F.col("o.main")) | (F.col("s.doc_id") > F.col("o.doc_id"))))
     pairs = crossed.select(F.greatest("s.doc_id", "o.doc_id").alias("a"), F.least("s.doc_id", "o.doc_id").alias("b")).distinct()
-    more = confirmed(stored(_likely(pairs, classes), "pairs"), docs)
+    more = confirmed(scratch.stored(_likely(pairs, classes), "pairs"), docs)
 
     links = links.union(more).union(first.where("a <> b"))
-    component = stored(connected_components(links), "components")
+    component = scratch.stored(connected_components(links), "components")
     return (signed.select("doc_id", "n_shingles").join(component.withColumnRenamed("node", "doc_id"), "doc_id", "left")
             .select("doc_id", "n_shingles", F.coalesce("component", "doc_id").alias("component_id"))
             .withColumn("kept", F.col("doc_id") == F.col("component_id")))
