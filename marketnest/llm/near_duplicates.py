@@ -11,8 +11,8 @@ documents are linked when the Jaccard similarity of their sets is at least 75 pe
    one bit of each register, leave room for the similarity. Each is first compared with the
    band's smallest document only, so a group of n near copies costs n comparisons. Members that
    are still apart from the band's largest component are compared with another of its documents,
-   a different one for each band. For groups that are still apart, bands give way to shingles in
-   order of rarity: similar documents share one among their rarest quarter. Members meet all
+   a different one for each band. In groups that are still apart, the members of small ones are
+   compared with each other. For large ones, bands give way to shingles in order of rarity: similar documents share one among their rarest quarter. Members meet all
    documents of other components that share such a shingle, so no link is lost, and documents
    that have no more in common than one widespread passage don't meet.
 4. Candidates pass a similarity estimate from the registers, five standard errors below the
@@ -43,6 +43,8 @@ MANTISSA_BITS = 10
 BAND_REGISTERS = 6
 # Members of a group that one task compares with the group's first document.
 GROUP_CHUNK = 256
+# Bands with so many documents at most compare all of these that are still apart.
+SMALL_GROUP = 32
 
 _ORDER = np.array([pow(0xD6E8FEB86659FD93, k, 1 << 64) for k in range(SHINGLE_WORDS)], np.uint64)
 
@@ -193,12 +195,12 @@ def confirmed(pairs: DataFrame, docs: DataFrame) -> DataFrame:
 
 
 def _apart(bands: DataFrame, links: DataFrame, scratch: Scratch) -> DataFrame:
-    """Rows of the bands that still hold several components, with component and main, the band's largest."""
+    """Rows of the bands that still hold several components, with component, main, the band's largest, and members."""
     known = connected_components(links).select(F.col("node").alias("doc_id"), "component")
     rows = bands.join(known, "doc_id", "left").withColumn("component", F.coalesce("component", "doc_id"))
     parts = rows.groupBy("band", "marks", "component").agg(F.count("*").alias("n"))
-    largest = (parts.groupBy("band", "marks").agg(F.max(F.struct("n", "component")).alias("top"), F.count("*").alias("parts"))
-               .where("parts > 1").select("band", "marks", F.col("top.component").alias("main")))
+    largest = (parts.groupBy("band", "marks").agg(F.max(F.struct("n", "component")).alias("top"), F.count("*").alias("parts"), F.sum("n").alias("members"))
+               .where("parts > 1").select("band", "marks", F.col("top.component").alias("main"), "members"))
     return scratch.stored(rows.join(largest, ["band", "marks"]), "apart")
 
 
@@ -265,12 +267,18 @@ def _groups(docs: DataFrame, scratch: Scratch) -> DataFrame:
              .select(F.col("x.doc_id").alias("a"), F.col("y.doc_id").alias("b")).distinct())
     links = scratch.stored(links.union(confirmed(scratch.stored(_likely(pairs, classes), "pairs"), docs)), "links")
 
-    apart = _apart(scratch.stored(_rare_shingles(_apart(apart.drop("component", "main"), links, scratch), docs, scratch), "rare-shingles"), links, scratch)
+    apart = _apart(apart.drop("component", "main", "members"), links, scratch)
+    small = apart.where(F.col("members") <= SMALL_GROUP)
+    near = small.alias("x").join(small.alias("y"), same("x", "y") & (F.col("x.doc_id") > F.col("y.doc_id"))
+                                 & (F.col("x.component") != F.col("y.component")) & _room("x", "y"))
+    rare = _rare_shingles(apart.where(F.col("members") > SMALL_GROUP), docs, scratch)
+    apart = _apart(scratch.stored(rare, "rare-shingles"), links, scratch)
     enough = (100 + MIN_PERCENT) * F.least("s.rest", "o.rest") >= MIN_PERCENT * (F.col("s.n_shingles") + F.col("o.n_shingles"))
     crossed = apart.where("component <> main").alias("s").join(
         apart.alias("o"), same("s", "o") & (F.col("s.component") != F.col("o.component")) & enough & _room("s", "o")
         & ((F.col("o.component") == F.col("o.main")) | (F.col("s.doc_id") > F.col("o.doc_id"))))
-    pairs = crossed.select(F.greatest("s.doc_id", "o.doc_id").alias("a"), F.least("s.doc_id", "o.doc_id").alias("b")).distinct()
+    pairs = crossed.select(F.greatest("s.doc_id", "o.doc_id").alias("a"), F.least("s.doc_id", "o.doc_id").alias("b"))
+    pairs = pairs.union(near.select(F.col("x.doc_id").alias("a"), F.col("y.doc_id").alias("b"))).distinct()
     more = confirmed(scratch.stored(_likely(pairs, classes), "pairs"), docs)
 
     links = links.union(more).union(first.where("a <> b"))
