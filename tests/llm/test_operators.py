@@ -145,7 +145,7 @@ def test_language_model_probabilities_add_up_and_beat_counts(make_docs, monkeypa
 
 
 def test_language_model_learns_sequences_from_all_training_texts(make_docs, monkeypatch):
-    monkeypatch.setattr(language_model, "SAMPLE_TEXTS", 0)  # nothing for the network to read
+    monkeypatch.setattr(language_model, "ROUNDS", ())  # nothing for the network to read
     rng = random.Random(7)
     # Made-up texts that alternate between two halves of a vocabulary, in one long text and some short ones.
     text = lambda n: " ".join(f"{'ab'[i % 2]}{rng.randint(0, 20)}" for i in range(n))
@@ -155,6 +155,23 @@ def test_language_model_learns_sequences_from_all_training_texts(make_docs, monk
     assert gain > 0.2  # of 0.3 for knowing the half; starts and ends are seen once only
 
 
+def test_language_model_network_reads_every_token_of_all_texts(make_docs, monkeypatch):
+    shares = language_model.ROUNDS
+    assert shares[0][0] == 0 and shares[-1][1] == 1 and all(a[1] == b[0] for a, b in zip(shares, shares[1:]))
+    # Made-up texts of many lengths.
+    docs = make_docs([(k, " ".join(f"w{i % 50}" for i in range(n)), None, None) for k, n in enumerate([0, 1, 30, 700, 9000])])
+    model = language_model.LanguageModel(language_model.frequent_counts(language_model.token_counts(docs)))
+    sizes, seen, slopes = np.array([1, 2, 31, 701, 9001]), [], model._slopes
+    monkeypatch.setattr(model, "_slopes", lambda states, target, before: (seen.append(target[target > 0]), slopes(states, target, before))[1])
+    symbols = np.arange(sizes.sum()) % 50 + 1
+    assert model.train([(symbols, np.concatenate([[0], np.cumsum(sizes)]))]) == sizes.sum()
+    assert np.bincount(np.concatenate(seen)).tolist() == np.bincount(symbols).tolist()
+    start = model.weights
+    monkeypatch.undo()
+    language_model.train_network(docs.repartition(2), model)
+    assert np.isfinite(model.weights).all() and (model.weights != start).any()
+
+
 def test_fingerprints_fall_with_edits_and_follow_order():
     rng = random.Random(3)
     text = " ".join("".join(rng.choice("abcdefghij") for _ in range(6)) for _ in range(400))
