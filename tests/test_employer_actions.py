@@ -69,3 +69,10 @@ def test_funnel_finds_candidates_by_event_type(spark):
     offers = spark.createDataFrame([(7, 70), (8, 70), (9, None)], "id bigint, candidate_id bigint")
     found = actions.job_hiring_funnel(events(spark, rows), offers, dt.date(2027, 1, 1)).collect()
     assert sorted(map(tuple, found)) == [(3, 1, 1, 1, 0), (4, 1, 0, 0, 0)]
+
+
+def test_running_totals_sort_rows_once_without_a_join(spark):
+    rows = spark.range(10).selectExpr("id % 2 AS k", "timestamp_ntz'2027-01-01 00:00:00' + make_dt_interval(0, CAST(id AS int)) AS t", "id")
+    totals = running(rows, ["k"], "t", ["id"], sums={"total": F.col("id")})
+    assert "Join" not in totals._jdf.queryExecution().executedPlan().toString()
+    assert {r.id: r.total for r in totals.collect()} == {k: sum(range(k % 2, k + 1, 2)) for k in range(10)}
