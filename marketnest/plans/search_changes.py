@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from marketnest.functions.json_fields import PAYLOAD_OPTIONS
 from marketnest.plans.search import SEARCH_INDEX
-from marketnest.sinks.exports import bulk_deletions, bulk_lines
+from marketnest.sinks.exports import COMPRESSION, bulk_deletions, bulk_lines
 
 NEW, CHANGED, REMOVED = "new", "changed", "removed"
 
@@ -38,5 +38,5 @@ def write_change_files(changes: DataFrame, new: DataFrame, path: str, index: str
     """Write bulk-load files: every new or changed document whole, and a deletion for every removed one."""
     stale = changes.where(F.col("change") == REMOVED).select(key)
     fresh = new.join(changes.where(F.col("change") != REMOVED).select(key), key, "left_semi")
-    bulk_lines(fresh, index, key).unionByName(bulk_deletions(stale, index, key)).write.text(path)
+    bulk_lines(fresh, index, key).unionByName(bulk_deletions(stale, index, key)).write.options(**COMPRESSION).text(path)
     return path

@@ -1,4 +1,8 @@
-"""Document exports: JSON lines and search-index bulk-load files."""
+"""Document exports: JSON lines and search-index bulk-load files.
+
+Documents repeat their field names in every line, so the files are gzipped, which search indexes
+and Spark read as they are.
+"""
 
 from __future__ import annotations
 
@@ -7,11 +11,14 @@ from pyspark.sql import functions as F
 
 from marketnest.functions.json_fields import MICROSECOND_TIMESTAMP_FORMAT, PAYLOAD_OPTIONS
 
+COMPRESSION = {"compression": "gzip", "zlib.compress.level": "BEST_SPEED"}
+
 
 def write_json_lines(df: DataFrame, path: str) -> str:
     """One JSON object per row and line; NULL fields are written as JSON null and
     timestamps keep their microseconds."""
     (df.write.mode("overwrite")
+       .options(**COMPRESSION)
        .option("ignoreNullFields", "false")
        .option("timestampFormat", MICROSECOND_TIMESTAMP_FORMAT)
        .option("timestampNTZFormat", MICROSECOND_TIMESTAMP_FORMAT)
@@ -32,7 +39,7 @@ def bulk_lines(df: DataFrame, index: str, id_column: str) -> DataFrame:
 
 def write_bulk_files(df: DataFrame, path: str, index: str, id_column: str) -> str:
     """Write bulk-load files (newline-delimited action/document pairs) under ``path``."""
-    bulk_lines(df, index, id_column).write.mode("overwrite").text(path)
+    bulk_lines(df, index, id_column).write.mode("overwrite").options(**COMPRESSION).text(path)
     return path
 
 

@@ -8,6 +8,7 @@ from marketnest.plans import publish as P
 from marketnest.plans import search as S
 from marketnest.plans import offers as O
 from marketnest.session import new_run_folder
+from marketnest.sinks.exports import write_bulk_files, write_json_lines
 
 
 def test_search_document_has_41_fields_and_no_python(spark, sf001):
@@ -121,3 +122,11 @@ def test_bulk_lines_name_the_index_and_keep_every_field(spark, sf001):
     for action, doc in zip(lines[0::2], lines[1::2]):
         assert json.loads(action)["index"]["_index"] == S.SEARCH_INDEX
         assert len(json.loads(doc)) == 42
+
+
+def test_exports_are_compressed_and_read_back_whole(spark, tmp_path):
+    docs = spark.range(2000).selectExpr("id", "'a field that every document repeats' AS name")
+    for path in (write_json_lines(docs, str(tmp_path / "json")), write_bulk_files(docs, str(tmp_path / "bulk"), "candidates", "id")):
+        lines = [r.value for r in spark.read.text(path).collect()]
+        assert {json.loads(line)["id"] for line in lines if '"id"' in line} == set(range(2000))
+        assert sum(f.stat().st_size for f in (tmp_path / path).glob("part-*")) * 4 < sum(map(len, lines))
