@@ -172,6 +172,17 @@ def test_language_model_network_reads_every_token_of_all_texts(make_docs, monkey
     assert np.isfinite(model.weights).all() and (model.weights != start).any()
 
 
+def test_language_model_scores_long_texts_in_large_sets(monkeypatch):
+    tokens = np.arange(50, dtype=np.uint64) + np.uint64(1)
+    model = language_model.LanguageModel(language_model.Counts(tokens, np.full(50, 9), np.arange(50), 450, 50))
+    sizes, calls, found = np.array([9001, 1, 700]), [], model.log_probabilities
+    symbols, first = np.arange(sizes.sum()) % 50 + 1, np.concatenate([[0], np.cumsum(sizes)])
+    monkeypatch.setattr(model, "log_probabilities", lambda *a: (calls.append(len(a[1])), found(*a))[1])
+    together = model.score(symbols, first)
+    assert sum(calls) == sizes.sum() and len(calls) == 1
+    assert np.allclose(together, [model.score(symbols[a:b], np.array([0, b - a]))[0] for a, b in zip(first[:-1], first[1:])], rtol=1e-5)
+
+
 def test_fingerprints_fall_with_edits_and_follow_order():
     rng = random.Random(3)
     text = " ".join("".join(rng.choice("abcdefghij") for _ in range(6)) for _ in range(400))
