@@ -14,6 +14,7 @@ little-endian), then the code as 16-bit words.
 from __future__ import annotations
 
 import zlib
+from collections.abc import Iterator
 
 import numpy as np
 
@@ -26,95 +27,101 @@ _RENEW = 64
 # The range is cut into 2 ** 20 parts for guesses and groups, and each of these into 256 for ids.
 _PARTS, _SHARE_BITS = 1 << 20, 15
 _SHARES = 1 << _SHARE_BITS
-# Blocks coded side by side.
-_LANES = 512
+# Blocks coded side by side. A step costs little more for many than for few.
+_LANES = 1024
 _U = np.uint64
 _TOP, _LOW = _U(1 << 48), _U(1 << 40)
 
 
 class _Guesses:
-    """For each lane and context, the id that came last and how often in turn it held (up to 3)."""
+    """For each order (2, then 1), lane and context, the id that came last and how often in turn it held."""
 
     def __init__(self, lanes: int) -> None:
-        self.base = np.arange(lanes) * _SLOTS
-        self.last = np.full(lanes * _SLOTS, -1, np.int32)
-        self.held = np.zeros(lanes * _SLOTS, np.int8)
-        self.rate = np.tile(np.array([0.2, 0.5, 0.7, 0.9]), lanes)  # how often a guess holds
-        self.lanes = np.arange(lanes) * 4
-
-    def look(self, context: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-        self.at = self.base + context
-        self.guess = self.last[self.at]
-        self.kind = self.lanes + self.held[self.at]
-        return self.guess, np.where(self.guess >= 0, self.rate[self.kind], 0.0)
+        self.base = np.arange(2 * lanes).reshape(2, lanes) * _SLOTS
+        self.last = np.full(2 * lanes * _SLOTS, -1, np.int32)
+        # 0: nothing came yet, 1: the guess failed last time, 2 to 4: it held once, twice, more often.
+        self.kinds = np.zeros(2 * lanes * _SLOTS, np.int8)
+        self.rates = np.tile(np.array([0.0, 0.2, 0.5, 0.7, 0.9]), 2 * lanes)  # how often a guess holds
+        self.first_rate = np.arange(2 * lanes).reshape(2, lanes) * 5
+
+    def look(self, contexts: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        self.at = self.base + contexts
+        self.guess, self.kind = self.last.take(self.at), self.kinds.take(self.at)
+        self.rate_at = self.first_rate + self.kind
+        self.rate = self.rates.take(self.rate_at)
+        return self.guess, self.rate
 
     def learn(self, ids: np.ndarray) -> None:
         held = self.guess == ids
-        rate = self.rate[self.kind]
-        self.rate[self.kind] = rate + (held - rate) * (self.guess >= 0) / 16
-        self.held[self.at] = np.where(held, np.minimum(self.held[self.at] + 1, 3), 0)
+        self.rates[self.rate_at] = self.rate + (held - self.rate) / 16
+        self.kinds[self.at] = np.minimum(self.kind * held + np.int8(1), np.int8(4))
         self.last[self.at] = ids
 
 
 class _Model:
     def __init__(self, lanes: int) -> None:
-        self.orders = [_Guesses(lanes), _Guesses(lanes)]
+        self.guesses = _Guesses(lanes)
         self.before = np.zeros((2, lanes), np.int64)
-        self.lanes = np.arange(lanes)
-        self.share_at = self.lanes * (_GROUPS + 1)
+        self.contexts = np.zeros((2, lanes), np.int64)
+        self.share_at = np.arange(lanes) * (_GROUPS + 1)
+        self.lane_shares = np.arange(lanes) * _SHARES
         self.counts = np.ones((lanes, _GROUPS), np.int64)
+        self.count_at = np.arange(lanes) * _GROUPS
         self.steps = 0
         self._renew()
 
     def _renew(self) -> None:
         total = np.cumsum(self.counts, 1)
         share = total * (_SHARES - _GROUPS) // total[:, -1:] + np.arange(1, _GROUPS + 1)
-        self.shares = np.concatenate([np.zeros((len(share), 1), np.int64), share], 1).ravel()
+        share = np.concatenate([np.zeros((len(share), 1), np.int64), share], 1)
+        self.shares, self.ascending = share.ravel(), (share + self.lane_shares[:, None]).ravel()
 
     def predict(self) -> None:
         one, two = self.before
-        (self.guess2, p2), (self.guess1, p1) = (
-            self.orders[0].look((one * 40503 + two * 30011) >> 5 & _SLOTS - 1), self.orders[1].look(one & _SLOTS - 1))
+        self.contexts[0], self.contexts[1] = one * 40503 + two * 30011 >> 5, one
+        self.contexts &= _SLOTS - 1
+        (self.guess2, self.guess1), (p2, p1) = self.guesses.look(self.contexts)
         most = _PARTS - _SHARES  # leaves every group a part of its own
         self.end2 = (p2 * most).astype(np.int64)
         self.end1 = self.end2 + ((most - self.end2) * p1).astype(np.int64)
         self.rest = _PARTS - self.end1
 
-    def group_start(self, group: np.ndarray) -> np.ndarray:
-        return self.end1 + (self.shares.take(self.share_at + group) * self.rest >> _SHARE_BITS)
+    def group_parts(self, group: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        """Where the groups start, and how many parts they have."""
+        at = self.share_at + group
+        start, end = (self.shares.take(k) * self.rest >> _SHARE_BITS for k in (at, at + 1))
+        return self.end1 + start, end - start
 
     def find_group(self, part: np.ndarray) -> np.ndarray:
         """The last group that starts at or before ``part``."""
         share = ((np.maximum(part - self.end1, 0) + 1 << _SHARE_BITS) - 1) // self.rest
-        at = self.share_at.copy()
-        for bit in range(_GROUP_BITS - 1, -1, -1):
-            at += (self.shares.take(at + (1 << bit)) <= share) << bit
-        return at - self.share_at
+        return self.ascending.searchsorted(share + self.lane_shares, "right") - self.share_at - 1
 
     def learn(self, ids: np.ndarray) -> None:
-        for order in self.orders:
-            order.learn(ids)
-        self.before = np.stack([ids, self.before[0]])
-        self.counts[self.lanes, ids >> _GROUP_BITS] += 8
+        self.guesses.learn(ids.astype(np.int32))
+        self.before[1] = self.before[0]
+        self.before[0] = ids
+        counts, at = self.counts.ravel(), self.count_at + (ids >> _GROUP_BITS)
+        counts[at] = counts.take(at) + 8
         self.steps += 1
         if self.steps % _RENEW == 0 or self.steps in (8, 24):
             self._renew()
 
 
-def _settle(low: np.ndarray, size: np.ndarray):
-    """Shift out the words that are settled; yields the lanes and their words."""
-    lanes = np.arange(len(low))
+def _settle(low: np.ndarray, size: np.ndarray) -> Iterator[np.ndarray]:
+    """Shift out the words that are settled; before each shift, yields which lanes have one."""
     while True:
-        own, span = low[lanes], size[lanes]
-        settled = (own ^ (own + span)) < _TOP
-        short = ~settled & (span < _LOW)
-        lanes_now = settled | short
-        if not lanes_now.any():
+        settled = (low ^ (low + size)) < _TOP
+        moves = settled | (size < _LOW)
+        if not moves.any():
             return
-        span = np.where(short, (~own + _U(1)) & (_LOW - _U(1)), span)
-        lanes, own, span = lanes[lanes_now], own[lanes_now], span[lanes_now]
-        yield lanes, (own >> _U(48)).astype(np.uint16)
-        low[lanes], size[lanes] = own << _U(16), span << _U(16)
+        short = moves ^ settled
+        if short.any():
+            size[short] = (~low[short] + _U(1)) & (_LOW - _U(1))
+        yield moves
+        bits = moves * _U(16)
+        low <<= bits
+        size <<= bits
 
 
 def encode_blocks(ids: np.ndarray) -> list[bytes]:
@@ -128,37 +135,38 @@ def encode_blocks(ids: np.ndarray) -> list[bytes]:
     count = -(-len(ids) // BLOCK)
     sizes = np.full(count, BLOCK)
     sizes[-1] = len(ids) - BLOCK * (count - 1)
-    table = np.zeros(count * BLOCK, np.int64)
+    table = np.zeros(count * BLOCK, np.uint16)
     table[: len(ids)] = ids
     table = np.ascontiguousarray(table.reshape(count, BLOCK)[:, : sizes[0]].T)
     model = _Model(count)
     low, size = np.zeros(count, np.uint64), np.full(count, ~_U(0))
-    words, used = np.zeros((count, 2 * int(sizes[0]) + 8), np.uint16), np.zeros(count, np.int64)
+    room = 2 * int(sizes[0]) + 8
+    words, starts = np.zeros(count * room, np.uint16), np.arange(count) * room
+    at = starts.copy()
     for own in table:
+        own = own.astype(np.int64)
         model.predict()
         second, first = own == model.guess2, own == model.guess1
         second &= model.end2 > 0
         first &= ~second & (model.end1 > model.end2)
         group = own >> _GROUP_BITS
-        start, end = model.group_start(group), model.group_start(group + 1)
-        width = end - start
+        start, width = model.group_parts(group)
         start = (start << _GROUP_BITS) + (own & (1 << _GROUP_BITS) - 1) * width
         start = np.where(second, 0, np.where(first, model.end2 << _GROUP_BITS, start))
         width = np.where(second, model.end2 << _GROUP_BITS, np.where(first, (model.end1 - model.end2) << _GROUP_BITS, width))
         unit = size >> _U(28)
         low += unit * start.astype(np.uint64)
         size = unit * width.astype(np.uint64)
-        for lanes, word in _settle(low, size):
-            words[lanes, used[lanes]] = word
-            used[lanes] += 1
+        for moves in _settle(low, size):
+            words[at] = (low >> _U(48)).astype(np.uint16)  # written over where the lane doesn't move
+            at += moves
         model.learn(own)
-    words[np.arange(count), used] = (low >> _U(48)).astype(np.uint16)
-    for k in range(1, 4):
-        words[np.arange(count), used + k] = (low >> _U(48 - 16 * k)).astype(np.uint16)
+    for k in range(4):
+        words[at + k] = (low >> _U(48 - 16 * k)).astype(np.uint16)
     out = []
     for k, n in enumerate(sizes.tolist()):
         head = np.array([n, zlib.crc32(ids[k * BLOCK: k * BLOCK + n].astype("<u4").tobytes())], "<u4").tobytes()
-        out.append(head + words[k, : used[k] + 4].astype("<u2").tobytes())
+        out.append(head + words[starts[k]: at[k] + 4].astype("<u2").tobytes())
     return out
 
 
@@ -167,20 +175,18 @@ def decode_blocks(blocks: list[bytes]) -> np.ndarray:
     if len(blocks) > _LANES:
         return np.concatenate([decode_blocks(blocks[k: k + _LANES]) for k in range(0, len(blocks), _LANES)])
     if not blocks:
-        return np.zeros(0, np.int64)
+        return np.zeros(0, np.int32)
     heads = np.array([np.frombuffer(b, "<u4", 2) for b in blocks])
     sizes, count = heads[:, 0].astype(np.int64), len(blocks)
-    words = np.zeros((count, max(len(b) for b in blocks) // 2 + 4), np.uint16)
-    for k, block in enumerate(blocks):
-        own = np.frombuffer(block, "<u2", offset=8)
-        words[k, : len(own)] = own
-    code, used = np.zeros(count, np.uint64), np.full(count, 4)
-    for k in range(4):
-        code = (code << _U(16)) | words[:, k]
+    words = np.frombuffer(b"".join([*(b[8:] for b in blocks), bytes(8)]), "<u2")
+    at = np.cumsum([0, *(len(b) // 2 - 4 for b in blocks[:-1])])
+    code = np.zeros(count, np.uint64)
+    for _ in range(4):
+        code = (code << _U(16)) | words.take(at, mode="clip")
+        at += 1
     model = _Model(count)
     low, size = np.zeros(count, np.uint64), np.full(count, ~_U(0))
-    ids = np.zeros((int(sizes.max()), count), np.int64)
-    last = words.shape[1] - 1
+    ids = np.zeros((int(sizes.max()), count), np.int32)
     for t in range(len(ids)):
         model.predict()
         unit = size >> _U(28)
@@ -188,18 +194,17 @@ def decode_blocks(blocks: list[bytes]) -> np.ndarray:
         part = value >> _GROUP_BITS
         second, first = part < model.end2, part < model.end1
         group = model.find_group(part)
-        start = model.group_start(group)
-        width = np.maximum(model.group_start(group + 1) - start, 1)
+        start, width = model.group_parts(group)
         inside = (value - (start << _GROUP_BITS)) // width
         own = np.where(second, model.guess2, np.where(first, model.guess1, (group << _GROUP_BITS) + inside)).astype(np.int64)
-        own = np.clip(own, 0, MAX_ID - 1)  # past its end a block decodes to anything
+        own &= MAX_ID - 1  # past its end a block decodes to anything
         start = np.where(second, 0, np.where(first, model.end2 << _GROUP_BITS, (start << _GROUP_BITS) + inside * width))
         width = np.where(second, model.end2 << _GROUP_BITS, np.where(first, (model.end1 - model.end2) << _GROUP_BITS, width))
         low += unit * np.maximum(start, 0).astype(np.uint64)
         size = unit * width.astype(np.uint64)
-        for lanes, _ in _settle(low, size):
-            code[lanes] = (code[lanes] << _U(16)) | words[lanes, np.minimum(used[lanes], last)]
-            used[lanes] += 1
+        for moves in _settle(low, size):
+            code = np.where(moves, (code << _U(16)) | words.take(at, mode="clip"), code)
+            at += moves
         ids[t] = own
         model.learn(own)
     out = []

@@ -27,7 +27,9 @@ END_ID = 1
 # Words that the tokenizer gets as one text. It splits at white space, so their ids don't change.
 WORDS_AT_ONCE = 256
 # Ids that make a segment, about. The coder is fastest on many at once.
-SEGMENT_IDS = 1 << 21
+SEGMENT_IDS = 1 << 22
+# Ids that a task hands on at once when it reads.
+READ_IDS = 1 << 21
 
 
 @lru_cache(maxsize=2)
@@ -44,11 +46,11 @@ def word_encoder(definition: str) -> ChunkEncoder:
 
     def learn(words: list[str]) -> tuple[np.ndarray, np.ndarray]:
         ids, sizes = [], []
-        groups = [words[k: k + WORDS_AT_ONCE] for k in range(0, len(words), WORDS_AT_ONCE)]
-        for group, found in zip(groups, tokenizer.encode_batch([" ".join(g) for g in groups], add_special_tokens=False)):
+        for group in (words[k: k + WORDS_AT_ONCE] for k in range(0, len(words), WORDS_AT_ONCE)):
+            found = tokenizer.encode(" ".join(group), add_special_tokens=False)  # one at a time: its details take much memory
             starts = np.cumsum([0, *(len(w) + 1 for w in group)])
             ids.append(np.array(found.ids, np.int32))
-            places = np.array(found.offsets, np.int64).reshape(-1, 2)[:, 0]
+            places = np.fromiter((first for first, _ in found.offsets), np.int64)
             sizes.append(np.diff(np.searchsorted(places, starts)))
         return np.concatenate(ids), np.concatenate(sizes)
 
@@ -89,6 +91,12 @@ def write_token_files(docs: DataFrame, definition: str, path: str) -> None:
      .write.parquet(path))
 
 
+def portions(ends: np.ndarray, limit: int) -> list[tuple[int, int]]:
+    """First and end document of portions of about ``limit`` ids; ``ends`` is the running total of ids, from 0."""
+    cuts = [0, *(np.flatnonzero(np.diff(ends[:-1] // limit)) + 1).tolist(), len(ends) - 1]
+    return list(zip(cuts, cuts[1:]))
+
+
 def read_token_files(spark: SparkSession, path: str) -> DataFrame:
     """doc_id, start (ids of all documents before it) and ids, from a file set."""
     segments = spark.read.parquet(path)
@@ -105,7 +113,8 @@ def read_token_files(spark: SparkSession, path: str) -> DataFrame:
                 doc_ids, sizes, blocks, start = (batch.column(c)[row].as_py() for c in ("doc_ids", "sizes", "blocks", "start"))
                 ends = np.cumsum([0, *sizes])
                 ids = pa.ListArray.from_arrays(pa.array(ends, pa.int32()), pa.array(decode_blocks(blocks), pa.int32()))
-                yield pa.RecordBatch.from_arrays([pa.array(doc_ids, pa.int64()), pa.array(ends[:-1] + start), ids], ["doc_id", "start", "ids"])
+                docs = pa.RecordBatch.from_arrays([pa.array(doc_ids, pa.int64()), pa.array(ends[:-1] + start), ids], ["doc_id", "start", "ids"])
+                yield from (docs.slice(first, end - first) for first, end in portions(ends, READ_IDS))
 
     return segments.join(starts, ["part", "segment"]).select("doc_ids", "sizes", "blocks", "start").mapInArrow(
         convert, "doc_id long, start long, ids array<int>")

@@ -4,6 +4,7 @@ import math
 import os
 import random
 import re
+import zlib
 from collections import Counter
 
 import numpy as np
@@ -216,6 +217,23 @@ def test_range_coder_round_trip_and_checksum():
         range_coder.decode_blocks([bytes(block)])
 
 
+def test_range_coder_keeps_its_format():
+    """Files that exist already must stay readable, so the same ids always give the same bytes."""
+    ids = np.concatenate([np.arange(9_000) ** 2 % 49_999, np.full(5_000, 7), np.arange(6_000) % 11 * 5_957, [65_535, 0]])
+    blocks = range_coder.encode_blocks(ids)
+    assert (len(blocks), sum(map(len, blocks)), zlib.crc32(b"".join(blocks))) == (5, 18_048, 3_391_097_857)
+    assert (range_coder.decode_blocks(blocks[3:] + blocks[:3]) == np.concatenate([ids[3 * 4_096:], ids[: 3 * 4_096]])).all()
+    with pytest.raises(ValueError):
+        range_coder.decode_blocks([blocks[0][:40]])
+    with pytest.raises(ValueError):
+        range_coder.decode_blocks([blocks[0][:8]])
+
+
+def test_segments_are_handed_on_in_portions():
+    assert token_files.portions(np.array([0, 4, 9, 11, 12, 50, 51]), 10) == [(0, 3), (3, 5), (5, 6)]
+    assert token_files.portions(np.array([0, 1]), 10) == [(0, 1)]
+
+
 def test_templates_that_rewrite_history_are_reported(spark):
     # Made-up chat turns.
     turns = [("user", "hi #1"), ("assistant", "yes\\"), ("user", ""), ("assistant", "<b>")]
