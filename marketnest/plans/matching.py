Job matching: send each candidate to one task and work out active jobs once (job_candidate_matches)

Symptom: the cost of matching grew faster than the tables, as every block of candidates was sent once for every block of jobs.
Evidence: the profiler gave 120 CPU seconds and 5,422,683 rows read on 0.10 GB. On a copy with eight times the users, jobs and skill selections, shuffles grew from 14 to 183 MB. Counting the jobs first also read all activities a second time.
Fix: jobs stream past each indexed block of candidates, so only the jobs are repeated and they are not counted first. Skills that many candidates have are added up as flags, and the best matches are picked level by level instead of sorting all.
Effect: at 1 GB of input CPU 666 -> 408 s, shuffle 0.49 -> 0.32 GB, spill 0.00 -> 0.00 GB, read 0.75 -> 0.41 GB, longest task 39 -> 15 s, peak JVM execution memory of a task 214 -> 159 MB; at 6 GB of input CPU 14695 -> 5704 s, shuffle 15.49 -> 8.60 GB, spill 0.00 -> 0.00 GB, read 4.54 -> 2.50 GB, longest task 123 -> 82 s, peak JVM execution memory of a task 721 -> 738 MB; with hot keys, at 1 GB of input CPU 609 -> 358 s, shuffle 0.44 -> 0.30 GB, spill 0.00 -> 0.00 GB, read 0.76 -> 0.42 GB, longest task 32 -> 13 s, peak JVM execution memory of a task 214 -> 159 MB.

@@ -4,9 +4,11 @@ from __future__ import annotations
 
 import datetime as dt
 import math
+from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
@@ -19,6 +21,8 @@ MATCHES = 10
 # Candidates and jobs that one task compares at a time.
 CANDIDATES_AT_ONCE = 50_000
 JOBS_AT_ONCE = 20_000
+# Candidates of a block that are looked at before the others.
+START = 2_000
 EARTH_RADIUS_KM = 6371.0
 NEARBY_KM = 100.0
 
@@ -56,23 +60,57 @@ class _Postings:
         return np.concatenate(parts) if parts else self.rows[:0]
 
 
-def best_matches(jobs: pa.Table, candidates: pa.Table, limit: int) -> pa.Table:
-    """For each job of one block, the best of one block of candidates, ties to the lower id."""
-    candidates = candidates.sort_by("id")
-    ids = candidates["id"].to_numpy()
-    skills, companies, employers = (_Postings(candidates[c]) for c in ("skills", "hidden_companies", "hidden_by"))
-    found = []
-    for job, company, staff, required in zip(*(jobs[c].to_pylist() for c in ("id", "company_id", "employers", "skills"))):
-        matched = np.bincount(skills.of(required), minlength=len(ids))
-        matched[companies.of([company])] = 0
-        matched[employers.of(staff)] = 0
-        rows = np.flatnonzero(matched)
-        if len(rows) > limit:
-            order = rows - matched[rows] * len(ids)  # more matches first, then the lower id
-            rows = rows[np.argpartition(order, limit - 1)[:limit]]
-        found += [(job, ids[row], matched[row], len(required)) for row in rows]
-    columns = zip(*found) if found else ((),) * 4
-    return pa.table([pa.array(c, pa.int64()) for c in columns], ["job_id", "candidate_id", "matched_skills", "required_skills"])
+class CandidateIndex:
+    """One block of candidates, in the order of their ids, with postings of their lists."""
+
+    def __init__(self, candidates: pa.Table) -> None:
+        candidates = candidates.sort_by("id")
+        self.ids = candidates["id"].to_numpy()
+        self.skills, self.companies, self.employers = (_Postings(candidates[c]) for c in ("skills", "companies", "employers"))
+        # The smallest type that holds as many skills as any candidate has.
+        self.count_type = np.min_scalar_type(pc.max(pc.list_value_length(candidates["skills"])).as_py() or 0)
+        # Skills that more than an eighth of the candidates have, as one flag per candidate: adding these up is faster.
+        self.common = {}
+        for skill, (start, end) in self.skills.places.items():
+            if (end - start) * 8 > len(self.ids):
+                self.common[skill] = flags = np.zeros(len(self.ids), self.count_type)
+                flags[self.skills.rows[start:end]] = 1
+
+    def matched(self, required: list[int]) -> np.ndarray:
+        """How many of the required skills each candidate has."""
+        counts = np.zeros(len(self.ids), self.count_type)
+        for skill in required:
+            if skill in self.common:
+                counts += self.common[skill]
+            else:
+                counts[self.skills.of([skill])] += 1
+        return counts
+
+
+def first_places(flags: np.ndarray, limit: int) -> np.ndarray:
+    """Where the first ``limit`` flags are set, at most. Mostly the start of the flags is enough."""
+    rows = np.flatnonzero(flags[:START])
+    return (rows if len(rows) >= limit else np.flatnonzero(flags))[:limit]
+
+
+def best_matches(jobs: pa.RecordBatch, candidates: CandidateIndex, limit: int) -> pa.RecordBatch:
+    """For each of some jobs, the best of one block of candidates, ties to the lower id."""
+    places, found = [np.zeros(0, np.int64)], [(0, 0, 0, 0)]
+    for job, companies, staff, required in zip(*(jobs[c].to_pylist() for c in ("id", "companies", "employers", "skills"))):
+        matched = candidates.matched(required)
+        matched[candidates.companies.of(companies)] = 0
+        matched[candidates.employers.of(staff)] = 0
+        left = limit
+        for count in range(int(matched.max(initial=0)), 0, -1):
+            rows = first_places(matched == count, left)
+            places.append(rows)
+            found.append((len(rows), job, count, len(required)))
+            left -= len(rows)
+            if not left:
+                break
+    rows, job_ids, matched, required = np.array(found, np.int64).T
+    columns = [np.repeat(job_ids, rows), candidates.ids[np.concatenate(places)], np.repeat(matched, rows), np.repeat(required, rows)]
+    return pa.record_batch([pa.array(c, pa.int64()) for c in columns], ["job_id", "candidate_id", "matched_skills", "required_skills"])
 
 
 def job_candidate_matches(jobs: DataFrame, candidates: DataFrame, job_skills: DataFrame, candidate_skills: DataFrame, skills: DataFrame,
@@ -83,10 +121,10 @@ def job_candidate_matches(jobs: DataFrame, candidates: DataFrame, job_skills: Da
     hides the job's company, or that an employer linked to the job hides, is left out. Ties go to
     the lower candidate id; a job without matches has no row.
 
-    Each block of candidates is indexed by skill, and each block of jobs is looked up in it. A
-    block keeps its best candidates per job, and the best of these are the result. So pairs of
-    jobs and candidates that share a skill are never written out, and a skill that most
-    candidates have is spread over all blocks.
+    Each block of candidates is indexed by skill, and all jobs are looked up in it as they stream
+    past. A block keeps its best candidates per job, and the best of these are the result. So
+    pairs of jobs and candidates that share a skill are never written out, a skill that most
+    candidates have is spread over all blocks, and each candidate is sent to one task only.
     """
     numbers = skill_numbers(skills)
     required = _lists(job_skills.join(numbers, "skill_id"), "job_id", "skill", "skills")
@@ -96,17 +134,25 @@ def job_candidate_matches(jobs: DataFrame, candidates: DataFrame, job_skills: Da
     offered = (candidates.select("id").join(held, "id").join(_lists(hidden_companies, "candidate_id", "company_id", "hidden_companies"), "id", "left")
                .join(_lists(employer_hides, "candidate_id", "employer_id", "hidden_by"), "id", "left"))
 
-    blocks = [max(1, math.ceil(rows.count() / size)) for rows, size in ((jobs, JOBS_AT_ONCE), (candidates, CANDIDATES_AT_ONCE))]
-    own = [F.pmod(F.xxhash64("id"), F.lit(n)) for n in blocks]
-    every = [F.explode(F.sequence(F.lit(0).cast("bigint"), F.lit(n - 1).cast("bigint"))) for n in blocks]
-    asked = asked.withColumn("job_block", own[0]).withColumn("candidate_block", every[1])
-    offered = offered.withColumn("candidate_block", own[1]).withColumn("job_block", every[0])
-
-    def search(left: pa.Table, right: pa.Table) -> pa.Table:
-        return best_matches(left, right, limit)
-
-    key = ["job_block", "candidate_block"]
-    found = asked.groupBy(*key).cogroup(offered.groupBy(*key)).applyInArrow(
+    blocks = max(1, math.ceil(candidates.count() / CANDIDATES_AT_ONCE))
+    own, every = F.pmod(F.xxhash64("id"), F.lit(blocks)).cast("int"), F.explode(F.sequence(F.lit(0), F.lit(blocks - 1)))
+    rows = offered.select(own.alias("block"), F.lit(False).alias("is_job"), "id", "skills", F.col("hidden_companies").alias("companies"),
+                          F.col("hidden_by").alias("employers"))
+    rows = rows.unionByName(asked.select(every.alias("block"), F.lit(True).alias("is_job"), "id", "skills", F.array("company_id").alias("companies"), "employers"))
+
+    def search(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        held, index = [], None
+        for batch in batches:
+            wanted = batch.filter(batch["is_job"])
+            if index is None:  # the block's candidates come first
+                held.append(batch.filter(pc.invert(batch["is_job"])))
+                if len(wanted):
+                    index = CandidateIndex(pa.Table.from_batches(held))
+                    held.clear()
+            for first in range(0, len(wanted), JOBS_AT_ONCE):
+                yield best_matches(wanted.slice(first, JOBS_AT_ONCE), index, limit)
+
+    found = rows.repartitionById(blocks, "block").sortWithinPartitions("is_job").mapInArrow(
         search, "job_id long, candidate_id long, matched_skills long, required_skills long")
     rank = F.row_number().over(Window.partitionBy("job_id").orderBy(F.desc("matched_skills"), "candidate_id"))
     return found.withColumn("rank", rank.cast("bigint")).where(F.col("rank") <= limit).select(

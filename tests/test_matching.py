@@ -3,6 +3,7 @@ import os
 import random
 from collections import defaultdict
 
+import pyarrow as pa
 import pytest
 
 from marketnest.plans import matching
@@ -43,6 +44,37 @@ def test_matches_equal_a_comparison_of_all_pairs(spark, monkeypatch, export, blo
     assert sorted(map(tuple, matching.job_candidate_matches_job(spark, root).collect())) == sorted(expected)
 
 
+@pytest.mark.parametrize("start", [2_000, 3])
+def test_best_of_one_block(monkeypatch, start):
+    """Made-up candidates: a skill that most have, repeated ids, lists that are missing or empty, and jobs without a company."""
+    monkeypatch.setattr(matching, "START", start)
+    rng = random.Random(8)
+    some = lambda most, n: rng.choice([None, [], rng.sample(range(most), n)])
+    people = [{"id": rng.randrange(150), "skills": rng.sample(range(1, 40), rng.randrange(6)) + [0] * (rng.random() < 0.7),
+               "companies": some(9, 2), "employers": some(9, 2)} for _ in range(200)]
+    jobs = [{"id": k, "skills": rng.sample(range(45), rng.randrange(1, 9)), "companies": [rng.choice([None, *range(9)])], "employers": some(12, 3)} for k in range(60)]
+    lists = [(c, pa.list_(pa.int64())) for c in ("skills", "companies", "employers")]
+    schema = pa.schema([("id", pa.int64()), *lists])
+    expected = []
+    for job in jobs:
+        meet = lambda person, column: set(person[column] or ()) & set(job[column] or ())
+        scored = sorted((-len(meet(p, "skills")), p["id"]) for p in people if meet(p, "skills") and not meet(p, "companies") and not meet(p, "employers"))
+        expected += [(job["id"], person, -n, len(job["skills"])) for n, person in scored[:7]]
+    index = matching.CandidateIndex(pa.Table.from_pylist(people, schema))
+    found = matching.best_matches(pa.RecordBatch.from_pylist(jobs, schema), index, 7)
+    assert list(zip(*found.to_pydict().values())) == expected
+    nobody = matching.CandidateIndex(schema.empty_table())
+    assert len(matching.best_matches(pa.RecordBatch.from_pylist(jobs, schema), nobody, 7)) == 0
+
+
+def test_each_candidate_goes_to_one_task(spark, monkeypatch):
+    """However many jobs there are, only they are sent to every block."""
+    monkeypatch.setattr(matching, "CANDIDATES_AT_ONCE", 300)
+    monkeypatch.setattr(matching, "JOBS_AT_ONCE", 50)
+    plan = matching.job_candidate_matches_job(spark, os.path.join(data_root(), "sf0.01"))._jdf.queryExecution().optimizedPlan().toString()
+    assert plan.count("Generate explode(") - active_jobs_job(spark, os.path.join(data_root(), "sf0.01"))._jdf.queryExecution().optimizedPlan().toString().count("Generate explode(") == 1
+
+
 def km(a, b):
     (lat_a, lon_a), (lat_b, lon_b) = ([math.radians(x) for x in p] for p in (a, b))
     half = math.sin((lat_b - lat_a) / 2) ** 2 + math.cos(lat_a) * math.cos(lat_b) * math.sin((lon_b - lon_a) / 2) ** 2
